@@ -29,8 +29,8 @@ def _keys_first(keys) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
-def active_rows(loans: DataFrame, paid_status: str = PAID_STATUS) -> DataFrame:
-    """Rows that still carry debt and are not fully paid.
+def is_active(paid_status: str = PAID_STATUS) -> Column:
+    """True for a row that still carries debt and is not fully paid.
 
     ``debt_remaining > 0`` keeps any positive float residue. The paid status
     is cleaned like the column (``Fully Paid`` becomes ``FULLY PAID``) and
@@ -41,7 +41,12 @@ def active_rows(loans: DataFrame, paid_status: str = PAID_STATUS) -> DataFrame:
     cond = (F.col("debt_remaining") > 0) & status.isNotNull()
     if paid is not None:
         cond = cond & (status != F.lit(paid))
-    return loans.where(cond)
+    return cond
+
+
+def active_rows(loans: DataFrame, paid_status: str = PAID_STATUS) -> DataFrame:
+    """Rows that still carry debt and are not fully paid (see ``is_active``)."""
+    return loans.where(is_active(paid_status))
 
 
 def loans_row_count(loans: DataFrame) -> DataFrame:
@@ -56,7 +61,11 @@ def debt_totals(loans: DataFrame, keys, measure: str = "debt_remaining") -> Data
 
 def debt_by_keys(loans: DataFrame, keys, measure: str = "debt_remaining") -> DataFrame:
     """Remaining debt per group, rounded to cents, largest first."""
-    totals = debt_totals(loans, keys, measure)
+    return ordered_totals(debt_totals(loans, keys, measure), keys, measure)
+
+
+def ordered_totals(totals: DataFrame, keys, measure: str = "debt_remaining") -> DataFrame:
+    """Exact totals (column ``_total``) rounded to cents, largest first."""
     rounded = F.round(F.col("_total"), 2)
     return totals.orderBy(rounded.desc(), *_keys_first(keys)).select(
         *keys, round_cents("_total").alias(measure)
@@ -118,7 +127,11 @@ def top_debtor_per_region(loans: DataFrame) -> DataFrame:
     value: a region whose leader rounds to 0 has no row, and no runner-up
     takes its place. A negative leader stays. No status filter.
     """
-    totals = debt_totals(loans, ["region", "country"])
+    return top_debtors(debt_totals(loans, ["region", "country"]))
+
+
+def top_debtors(totals: DataFrame) -> DataFrame:
+    """Leaders of exact (region, country) totals (column ``_total``), as above."""
     leaders = totals.withColumn("_rank", _rank_in_region(totals)).where(F.col("_rank") == 1)
     rounded = F.round(F.col("_total"), 2)
     return (
@@ -141,7 +154,11 @@ def active_loans_by_country(
     A loan counts once however many of its rows are active. Exactly
     ``min(k, countries)`` rows, ties broken by country, NULL first.
     """
-    counts = distinct_loans(active_rows(loans, paid_status), ["country"])
+    return top_counts(distinct_loans(active_rows(loans, paid_status), ["country"]), k)
+
+
+def top_counts(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` countries with the largest ``count_of_loans``, ties by country."""
     return counts.orderBy(F.col("count_of_loans").desc(), F.col("country").asc_nulls_first()).limit(k)
 
 

@@ -235,6 +235,24 @@ SELECT * FROM ({BRONZE_TO_SILVER_SQL})
 
 ELT_LOAN_RUN_SQL = _FEED_SILVER
 
+# The streams end where the batch jobs over the whole feed do.
+STREAM_FEED_TO_SILVER_SQL = _FEED_SILVER
+
+STREAM_DEBT_BY_REGION_SQL = DEBT_BY_REGION_SQL.replace("FROM loan_ledger", f"FROM ({_FEED_SILVER})")
+
+STREAM_TOP_DEBTOR_PER_REGION_SQL = TOP_DEBTOR_PER_REGION_SQL.replace(
+    "FROM loan_ledger", f"FROM ({_FEED_SILVER})"
+)
+
+STREAM_ACTIVE_LOANS_BY_COUNTRY_SQL = ACTIVE_LOANS_BY_COUNTRY_SQL.replace(
+    "FROM loan_ledger", f"FROM ({_FEED_SILVER})"
+)
+
+STREAM_BRONZE_ROW_COUNT_SQL = f"""
+WITH {_LATEST_RECORDS}
+SELECT COUNT(*) AS row_count FROM records
+"""
+
 ORACLE_SQL = {
     "loans_row_count": LOANS_ROW_COUNT_SQL,
     "debt_by_region": DEBT_BY_REGION_SQL,
@@ -261,4 +279,9 @@ ORACLE_SQL = {
     "feed_page_failures": FEED_PAGE_FAILURES_SQL,
     "required_fields_present": REQUIRED_FIELDS_PRESENT_SQL,
     "elt_loan_run": ELT_LOAN_RUN_SQL,
+    "stream_feed_to_silver": STREAM_FEED_TO_SILVER_SQL,
+    "stream_debt_by_region": STREAM_DEBT_BY_REGION_SQL,
+    "stream_top_debtor_per_region": STREAM_TOP_DEBTOR_PER_REGION_SQL,
+    "stream_active_loans_by_country": STREAM_ACTIVE_LOANS_BY_COUNTRY_SQL,
+    "stream_bronze_row_count": STREAM_BRONZE_ROW_COUNT_SQL,
 }

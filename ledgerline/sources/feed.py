@@ -34,7 +34,7 @@ def record_array_type(fields=FEED_RECORD_FIELDS) -> T.ArrayType:
     return T.ArrayType(all_string_schema(fields), containsNull=True)
 
 
-def _body_records(body: Column, fields) -> Column:
+def body_records(body: Column, fields) -> Column:
     """Parse a body into its record array, failing on anything but an array.
 
     A body that is not a JSON array of objects raises an error naming the
@@ -88,7 +88,7 @@ def page_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
     choose which fetches count.
     """
     exploded = pages.select(
-        "page_id", F.posexplode(_body_records(F.col("body"), fields)).alias("record_index", "r")
+        "page_id", F.posexplode(body_records(F.col("body"), fields)).alias("record_index", "r")
     )
     return exploded.select(
         "page_id",

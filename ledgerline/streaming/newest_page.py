@@ -1,0 +1,159 @@
+"""Per feed URL, follow the newest successful fetch and emit signed changes.
+
+Only the successful (200) fetch of a URL with the latest ``fetched_at`` (ties
+to the larger ``page_id``) counts, and a newer fetch replaces the records of
+the one before it. Pages can arrive in any order and any batch sizes, so the
+stream keeps, per URL, which fetch currently counts and, when asked, the
+small projection of its records that downstream totals need.
+
+Each micro-batch turns into change rows:
+
+* ``sign = +1``: a record of a fetch that now counts;
+* ``sign = -1``: a record (or, without remembered rows, just the
+  ``page_id``) of the fetch it replaced.
+
+Summing a measure times ``sign`` per group gives exactly the batch total
+over the fetches that count, whatever order pages arrived in. A fetch older
+than the one that counts changes nothing.
+
+Parsing, cleaning and all arithmetic run in the JVM before and after this
+step; the Python part only compares two (time, id) pairs per URL and moves
+at most a page of rows, so state per URL stays small. State lives in Spark's
+state store keyed by URL and is checkpointed with the query; for large
+feeds configure the RocksDB state store provider.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ledgerline.schema import FEED_RECORD_FIELDS
+from ledgerline.sources.feed import OK_STATUS, body_records
+
+# The per-group functions below run in Python workers; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("fetched_us", T.LongType(), False),
+        T.StructField("page_id", T.LongType(), False),
+        T.StructField("rows", T.StringType(), True),
+    ]
+)
+
+
+def page_record_stream(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
+    """Records of every arriving successful fetch, one row each.
+
+    Columns: ``feed_url``, ``page_id``, ``fetched_us`` (microseconds since
+    the epoch), ``is_record`` and one text column per field. A page whose
+    array is empty yields a single row with ``is_record`` false, so that an
+    empty newer fetch still replaces an older one. A body that is not a JSON
+    array of objects fails the query.
+    """
+    ok = pages.where(F.col("http_status") == OK_STATUS)
+    exploded = ok.select(
+        "feed_url",
+        "page_id",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        F.posexplode_outer(body_records(F.col("body"), fields)).alias("record_index", "r"),
+    )
+    return exploded.select(
+        "feed_url",
+        "page_id",
+        "fetched_us",
+        F.col("record_index").isNotNull().alias("is_record"),
+        *[F.col("r")[f].alias(f) for f in fields],
+    )
+
+
+def _frame(payload, page_id: int, sign: int, rows) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=list(payload), dtype=object)
+    out.insert(0, "sign", pd.Series([sign] * len(out), dtype="int32"))
+    out.insert(0, "page_id", pd.Series([page_id] * len(out), dtype="int64"))
+    return out
+
+
+def _newest_fetch_step(payload, remember: bool):
+    names = list(payload)
+
+    def step(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        top = pdf.sort_values(["fetched_us", "page_id"]).iloc[-1]
+        newest = (int(top["fetched_us"]), int(top["page_id"]))
+        old = state.get if state.exists else None
+        if old is not None and (int(old[0]), int(old[1])) >= newest:
+            return
+        page = pdf[(pdf["page_id"] == newest[1]) & pdf["is_record"].astype(bool)]
+        values = page[names].astype(object)
+        rows = values.where(values.notna(), None).values.tolist()
+        parts = []
+        if old is not None:
+            if remember:
+                parts.append(_frame(names, int(old[1]), -1, json.loads(old[2])))
+            else:
+                parts.append(_frame(names, int(old[1]), -1, [[None] * len(names)]))
+        parts.append(_frame(names, newest[1], 1, rows))
+        state.update((newest[0], newest[1], json.dumps(rows) if remember else None))
+        yield pd.concat(parts, ignore_index=True)
+
+    return step
+
+
+def newest_fetch_changes(
+    records: DataFrame, payload: dict[str, Column], remember: bool = True
+) -> DataFrame:
+    """Signed change rows of ``payload`` as the newest fetch of each URL moves on.
+
+    ``records`` is a ``page_record_stream``. ``payload`` names the text
+    columns to carry (computed from the record columns in the JVM; cast
+    anything else to string first so values move exactly). With ``remember``
+    the payload of the counting fetch is kept in state and replayed with
+    ``sign = -1`` when a newer fetch replaces it; without it, the replaced
+    fetch is announced by one row with its ``page_id``, ``sign = -1`` and
+    NULL payload, and whoever stores the rows drops that page.
+
+    Output columns: ``page_id``, ``sign``, then the payload columns. Use it
+    in append mode.
+    """
+    names = list(payload)
+    shaped = records.select(
+        "feed_url",
+        "page_id",
+        "fetched_us",
+        "is_record",
+        *[payload[n].cast("string").alias(n) for n in names],
+    )
+    out_schema = T.StructType(
+        [T.StructField("page_id", T.LongType(), False), T.StructField("sign", T.IntegerType(), False)]
+        + [T.StructField(n, T.StringType(), True) for n in names]
+    )
+    return shaped.groupBy("feed_url").applyInPandasWithState(
+        _newest_fetch_step(names, remember),
+        out_schema,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def current_rows(changes: DataFrame) -> DataFrame:
+    """The rows that count after all changes: additions of pages never replaced.
+
+    For the output of ``newest_fetch_changes(..., remember=False)`` stored
+    as a table. Replaced pages are few next to all pages, but the anti join
+    is left to the planner, which broadcasts them only when adaptive
+    execution measures them small.
+    """
+    added = changes.where(F.col("sign") > 0)
+    replaced = changes.where(F.col("sign") < 0).select("page_id").distinct()
+    return added.join(replaced, "page_id", "left_anti")
