@@ -1,6 +1,6 @@
 """Runnable jobs: each reads the tables in a folder and returns its result.
 
-Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
+Every table job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 Parquet tables ``feed_pages``, ``loan_statements`` and ``loan_ledger``
 (``<name>.parquet``). Jobs that write (layers, tables, stream state) put
 their output in a fresh folder under the cluster's ``spark.checkpoint.dir``
@@ -17,8 +17,11 @@ from ledgerline.operators.silver import build_silver
 from ledgerline.plans import elt
 from ledgerline.plans.workspace import fresh_dir, fresh_table_name
 from ledgerline.schema import INGEST_ROW_CAP, STATEMENT_FIELDS, TEXT_COLUMNS, AMOUNT_COLUMNS
+from ledgerline.sinks.jdbc import publish_to_database
 from ledgerline.sinks.table import refresh_table
 from ledgerline.sources import feed
+from ledgerline.sources.http import fetch_pages, land_pages, page_urls
+from ledgerline.streaming.source import FEED_PAGE_SCHEMA
 from ledgerline.sources.csv_layer import read_csv_layer, write_csv_layer
 
 
@@ -183,3 +186,35 @@ def elt_loan_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         table=fresh_table_name("loans"),
     )
     return result.loans
+
+
+# External systems: the feed over HTTP and a SQL database.
+
+
+def publish_loans_to_sql_database(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    table: str = "loans",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Silver from the raw rows published into ``table`` of the database at ``url``."""
+    return publish_to_database(build_silver(_statements(spark, tables_dir)), url, table, properties)
+
+
+def fetch_feed(
+    spark: SparkSession,
+    base_url: str,
+    total_records: int,
+    page_size: int,
+    landing_dir: str,
+    slices: int | None = None,
+) -> DataFrame:
+    """Fetch every page of the feed, land the responses and return them.
+
+    Fails when a page still answers with an HTTP error after its retries.
+    The landed folder is what the streams read.
+    """
+    pages = fetch_pages(page_urls(spark, base_url, total_records, page_size), slices=slices)
+    land_pages(pages, landing_dir)
+    return spark.read.schema(FEED_PAGE_SCHEMA).parquet(landing_dir)

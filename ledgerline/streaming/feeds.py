@@ -204,9 +204,10 @@ LOAN_CHANGE_SCHEMA = T.StructType(
 def active_loan_changes(records: DataFrame, paid_status: str = PAID_STATUS) -> DataFrame:
     """Hop one: signed (country, loan_number) rows of active records that count.
 
-    Rows that are not active, or have no loan number, are kept only as
-    page markers, so a newer fetch without active rows still retracts the
-    older fetch's rows.
+    Rows that are not active are kept only as page markers, so a newer fetch
+    without active rows still retracts the older fetch's rows. Active rows
+    without a loan number stay: they make their country appear with a count
+    of 0, as in the batch report.
     """
     measured = records.select(
         "feed_url",
@@ -217,8 +218,7 @@ def active_loan_changes(records: DataFrame, paid_status: str = PAID_STATUS) -> D
         raw_debt_remaining().alias("debt_remaining"),
     )
     counted = measured.withColumn(
-        "is_record",
-        F.col("is_record") & F.col("loan_number").isNotNull() & F.coalesce(reports.is_active(paid_status), F.lit(False)),
+        "is_record", F.col("is_record") & F.coalesce(reports.is_active(paid_status), F.lit(False))
     )
     payload = {"country": F.col("country"), "loan_number": F.col("loan_number")}
     return newest_fetch_changes(counted, payload, remember=True)
@@ -232,26 +232,35 @@ def _loan_count_step(key, batches, state):
         state.remove()
     else:
         state.update((after,))
-    step = int(after > 0) - int(before > 0)
-    if step:
-        yield pd.DataFrame({"country": [key[0]], "step": pd.Series([step], dtype="int64")})
+    step = int(after > 0) - int(before > 0) if key[1] is not None else 0
+    if step or delta:
+        yield pd.DataFrame(
+            {
+                "country": [key[0]],
+                "step": pd.Series([step], dtype="int64"),
+                "rows": pd.Series([delta], dtype="int64"),
+            }
+        )
 
 
 def distinct_loan_counts(loan_changes: DataFrame) -> DataFrame:
-    """Hop two: per country, the number of loans with at least one counting row.
+    """Hop two: per country, distinct loans with a counting row, and its rows.
 
     Keyed by (country, loan_number), each loan's state is its number of
     counting rows; a loan steps its country's count up when that number
-    leaves 0 and down when it returns to 0.
+    leaves 0 and down when it returns to 0. A NULL loan number never counts
+    as a loan but its rows do count towards ``rows``.
     """
     steps = loan_changes.groupBy("country", "loan_number").applyInPandasWithState(
         _loan_count_step,
-        "country string, step long",
+        "country string, step long, rows long",
         "rows long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return steps.groupBy("country").agg(F.sum("step").cast("long").alias("count_of_loans"))
+    return steps.groupBy("country").agg(
+        F.sum("step").cast("long").alias("count_of_loans"), F.sum("rows").cast("long").alias("rows")
+    )
 
 
 def start_active_loans_by_country(
@@ -279,5 +288,5 @@ def start_active_loans_by_country(
 
 def read_active_loans_by_country(spark: SparkSession, work_dir: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` countries with the most distinct active loans, as the batch report."""
-    counts = read_snapshot(spark, f"{work_dir.rstrip('/')}/counts")
-    return reports.top_counts(counts.where(F.col("count_of_loans") > 0), k)
+    counts = read_snapshot(spark, f"{work_dir.rstrip('/')}/counts").where(F.col("rows") > 0)
+    return reports.top_counts(counts.select("country", "count_of_loans"), k)
