@@ -122,6 +122,10 @@ def bronze_active_loans_by_country(spark: SparkSession, tables_dir: str) -> Data
     return bronze_reports.bronze_active_loans_by_country(_statements(spark, tables_dir))
 
 
+def current_debt_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_reports.current_debt_by_region(_statements(spark, tables_dir))
+
+
 def silver_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silver_width_violations(_statements(spark, tables_dir))
 

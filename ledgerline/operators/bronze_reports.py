@@ -10,10 +10,12 @@ aggregate; the answers equal those of the report over the loaded table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerline.functions import round_cents
 from ledgerline.operators import reports
 from ledgerline.operators.silver import statement_measures
-from ledgerline.schema import PAID_STATUS, TOP_K
+from ledgerline.schema import EXACT_MONEY, PAID_STATUS, TOP_K
 
 
 def bronze_debt_by_region(bronze: DataFrame) -> DataFrame:
@@ -32,3 +34,52 @@ def bronze_active_loans_by_country(
     """Top ``k`` cleaned countries by distinct active cleaned loan numbers."""
     rows = statement_measures(bronze, ["loan_number", "country", "loan_status"])
     return reports.active_loans_by_country(rows, k, paid_status)
+
+
+# Format of ``end_of_period`` in the raw rows.
+PERIOD_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+
+
+def latest_statements(bronze: DataFrame, text_columns=("region",)) -> DataFrame:
+    """Each loan's latest statement: cleaned ``loan_number``, keys and debt.
+
+    Summing every statement row counts a loan's debt once per month it was
+    reported; a loan's current debt is the one on its latest statement. Rows
+    without a loan number are left out. The latest row is the maximum of
+    (period, keys..., exact debt), so a loan with two different rows for the
+    same latest period takes the larger, repeatably; an unreadable period
+    ranks below every real one. ``max`` of a struct is combined map-side, so
+    the shuffle carries one partial row per loan per task.
+    """
+    rows = statement_measures(bronze, ["loan_number", *text_columns], keep=("end_of_period",))
+    period = F.try_to_timestamp(F.col("end_of_period"), F.lit(PERIOD_FORMAT))
+    latest = (
+        rows.where(F.col("loan_number").isNotNull())
+        .groupBy("loan_number")
+        .agg(
+            F.max(
+                F.struct(
+                    period.alias("period"),
+                    *[F.col(c) for c in text_columns],
+                    F.col("debt_remaining").cast(EXACT_MONEY).alias("debt"),
+                )
+            ).alias("s")
+        )
+    )
+    return latest.select("loan_number", "s.period", *[f"s.{c}" for c in text_columns], "s.debt")
+
+
+def current_debt_by_region(bronze: DataFrame) -> DataFrame:
+    """Per region, loans and their debt on each loan's latest statement.
+
+    Columns ``region``, ``loans`` (distinct loans whose latest statement is
+    in the region) and ``debt_remaining`` rounded to cents, largest first.
+    """
+    latest = latest_statements(bronze, ("region",))
+    totals = latest.groupBy("region").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("debt").alias("_total")
+    )
+    rounded = F.round(F.col("_total"), 2)
+    return totals.orderBy(rounded.desc(), F.col("region").asc_nulls_first()).select(
+        "region", "loans", round_cents("_total").alias("debt_remaining")
+    )

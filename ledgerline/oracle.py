@@ -253,6 +253,24 @@ WITH {_LATEST_RECORDS}
 SELECT COUNT(*) AS row_count FROM records
 """
 
+CURRENT_DEBT_BY_REGION_SQL = f"""
+WITH s AS (
+  SELECT {_clean('loan_number')} AS loan_number, {_clean('region')} AS region,
+         {_amount('original_principal_amount')} AS p, {_amount('repaid_to_ibrd')} AS r1,
+         {_amount('repaid_3rd_party')} AS r3,
+         try_strptime(end_of_period, '%Y-%m-%dT%H:%M:%S.%g') AS period
+  FROM loan_statements),
+d AS (SELECT loan_number, region, period,
+             CAST(COALESCE(p, 0) - (COALESCE(r1, 0) + COALESCE(r3, 0)) AS DECIMAL(38,12)) AS debt
+      FROM s WHERE loan_number IS NOT NULL),
+l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_number
+                                   ORDER BY period DESC NULLS LAST, region DESC NULLS LAST, debt DESC) AS n
+      FROM d)
+SELECT region, COUNT(*) AS loans, {_money('SUM(debt)')} AS debt_remaining
+FROM l WHERE n = 1 GROUP BY region
+ORDER BY debt_remaining DESC, region ASC NULLS FIRST
+"""
+
 ORACLE_SQL = {
     "loans_row_count": LOANS_ROW_COUNT_SQL,
     "debt_by_region": DEBT_BY_REGION_SQL,
@@ -279,6 +297,7 @@ ORACLE_SQL = {
     "feed_page_failures": FEED_PAGE_FAILURES_SQL,
     "required_fields_present": REQUIRED_FIELDS_PRESENT_SQL,
     "elt_loan_run": ELT_LOAN_RUN_SQL,
+    "current_debt_by_region": CURRENT_DEBT_BY_REGION_SQL,
     "stream_feed_to_silver": STREAM_FEED_TO_SILVER_SQL,
     "stream_debt_by_region": STREAM_DEBT_BY_REGION_SQL,
     "stream_top_debtor_per_region": STREAM_TOP_DEBTOR_PER_REGION_SQL,
