@@ -100,8 +100,9 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is read as text first (so a header in another order fails
     rather than binding by position) and the six amounts are cast strictly.
+    Cleaned text holds no line breaks, so the files are read splittable.
     """
-    text = read_csv_layer(spark, path, SILVER_COLUMNS)
+    text = read_csv_layer(spark, path, SILVER_COLUMNS, multi_line=False)
     return text.select(
         *TEXT_COLUMNS,
         *[F.col(c).cast("double").alias(c) for c in SILVER_COLUMNS if c not in TEXT_COLUMNS],

@@ -3,9 +3,11 @@
 Spark's CSV defaults alter data: the writer trims edge whitespace, escapes
 quotes with a backslash and writes an empty string as ``""``. These options
 make a write followed by a read return the same text, with an empty string
-and NULL both coming back as NULL. Values may hold line feeds, so folders are
-read with ``multiLine``; such files cannot be split, which is why writers cap
-the rows per part file and parallelism comes from the number of files.
+and NULL both coming back as NULL. Raw values may hold line feeds, so raw
+folders are read with ``multiLine``; such files cannot be split, which is why
+writers cap the rows per part file and parallelism comes from the number of
+files. Cleaned layers hold no line breaks and are read line by line, which
+lets Spark split their files.
 """
 
 from __future__ import annotations
@@ -39,8 +41,10 @@ READ_OPTIONS = {
 }
 
 # Rows per part file. Multi-line CSV is read one file per task, so bounded
-# files keep read tasks bounded however large a layer grows.
-MAX_ROWS_PER_FILE = 1_000_000
+# files keep read tasks bounded however large a layer grows. Raw rows can be
+# a few kilobytes (long project names), so 100,000 of them stay well under a
+# gigabyte per task.
+MAX_ROWS_PER_FILE = 100_000
 
 
 def write_csv_layer(df: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
@@ -53,10 +57,13 @@ def write_csv_layer(df: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_
     )
 
 
-def read_csv_layer(spark: SparkSession, path: str, columns) -> DataFrame:
+def read_csv_layer(spark: SparkSession, path: str, columns, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder with every column as text.
 
     The header must name ``columns`` in that order, or the read fails; no
-    type is inferred, so identifiers keep leading zeros.
+    type is inferred, so identifiers keep leading zeros. ``multi_line=False``
+    is for layers whose values hold no line breaks; their files are split
+    across tasks.
     """
-    return spark.read.options(**READ_OPTIONS).schema(all_string_schema(columns)).csv(path)
+    options = {**READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
+    return spark.read.options(**options).schema(all_string_schema(columns)).csv(path)
