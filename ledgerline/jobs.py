@@ -126,6 +126,10 @@ def current_debt_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_reports.current_debt_by_region(_statements(spark, tables_dir))
 
 
+def debt_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_reports.debt_by_period(_statements(spark, tables_dir))
+
+
 def silver_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silver_width_violations(_statements(spark, tables_dir))
 

@@ -83,3 +83,24 @@ def current_debt_by_region(bronze: DataFrame) -> DataFrame:
     return totals.orderBy(rounded.desc(), F.col("region").asc_nulls_first()).select(
         "region", "loans", round_cents("_total").alias("debt_remaining")
     )
+
+
+def debt_by_period(bronze: DataFrame) -> DataFrame:
+    """The portfolio over time: per statement period, loans and remaining debt.
+
+    Columns ``period`` (the statement's month-end date; NULL when the text
+    is missing or unreadable), ``loans`` (distinct cleaned loan numbers
+    reported that period) and ``debt_remaining`` (every row of the period,
+    rounded to cents), oldest period first. A loan has one statement per
+    period, so unlike the totals over all rows this adds each loan once per
+    month, apart from repeated rows.
+    """
+    rows = statement_measures(bronze, ["loan_number"], keep=("end_of_period",))
+    period = F.to_date(F.try_to_timestamp(F.col("end_of_period"), F.lit(PERIOD_FORMAT)))
+    totals = rows.groupBy(period.alias("period")).agg(
+        F.count_distinct("loan_number").alias("loans"),
+        F.sum(F.col("debt_remaining").cast(EXACT_MONEY)).alias("_total"),
+    )
+    return totals.orderBy(F.col("period").asc_nulls_first()).select(
+        "period", "loans", round_cents("_total").alias("debt_remaining")
+    )

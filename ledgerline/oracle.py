@@ -271,6 +271,20 @@ FROM l WHERE n = 1 GROUP BY region
 ORDER BY debt_remaining DESC, region ASC NULLS FIRST
 """
 
+DEBT_BY_PERIOD_SQL = f"""
+WITH s AS (
+  SELECT {_clean('loan_number')} AS loan_number,
+         {_amount('original_principal_amount')} AS p, {_amount('repaid_to_ibrd')} AS r1,
+         {_amount('repaid_3rd_party')} AS r3,
+         CAST(try_strptime(end_of_period, '%Y-%m-%dT%H:%M:%S.%g') AS DATE) AS period
+  FROM loan_statements)
+SELECT period, COUNT(DISTINCT loan_number) AS loans,
+       {_money('SUM(CAST(COALESCE(p, 0) - (COALESCE(r1, 0) + COALESCE(r3, 0)) AS DECIMAL(38,12)))')}
+         AS debt_remaining
+FROM s GROUP BY period
+ORDER BY period ASC NULLS FIRST
+"""
+
 ORACLE_SQL = {
     "loans_row_count": LOANS_ROW_COUNT_SQL,
     "debt_by_region": DEBT_BY_REGION_SQL,
@@ -298,6 +312,7 @@ ORACLE_SQL = {
     "required_fields_present": REQUIRED_FIELDS_PRESENT_SQL,
     "elt_loan_run": ELT_LOAN_RUN_SQL,
     "current_debt_by_region": CURRENT_DEBT_BY_REGION_SQL,
+    "debt_by_period": DEBT_BY_PERIOD_SQL,
     "stream_feed_to_silver": STREAM_FEED_TO_SILVER_SQL,
     "stream_debt_by_region": STREAM_DEBT_BY_REGION_SQL,
     "stream_top_debtor_per_region": STREAM_TOP_DEBTOR_PER_REGION_SQL,

@@ -35,3 +35,19 @@ def test_latest_statement_per_loan(spark):
 def test_current_debt_by_region(spark):
     got = [tuple(r) for r in current_debt_by_region(bronze(spark, ROWS)).collect()]
     assert got == [("WEST", 1, 600.0), ("EAST", 1, 60.0), (None, 1, 5.0)]
+
+
+def test_debt_by_period(spark):
+    import datetime as dt
+
+    from ledgerline.operators.bronze_reports import debt_by_period
+
+    got = [tuple(r) for r in debt_by_period(bronze(spark, ROWS)).collect()]
+    assert got == [
+        (None, 1, 50.0),
+        (dt.date(2019, 12, 31), 1, 60.0),
+        (dt.date(2020, 1, 31), 1, 900.0),
+        (dt.date(2020, 2, 29), 1, 800.0),
+        (dt.date(2020, 3, 31), 1, 600.0),
+        (dt.date(2021, 1, 31), 1, 1009.0),
+    ]
