@@ -16,6 +16,10 @@ from ledgerline.schema import MISSING_TOKENS
 # separator categories (Zs, Zl, Zp). Java's \s alone misses most of them.
 UNICODE_WHITESPACE_RUN = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]+"
 
+# Text that cleaning turns into the empty string: only dollar signs, commas,
+# single quotes and whitespace.
+NOTHING_LEFT = r"^[\x09-\x0D\x1C-\x20\x85\p{Z}$,']*$"
+
 # Decimal text accepted as an amount: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent, optional edge spaces.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -41,15 +45,19 @@ def clean_text(c) -> Column:
     go after whitespace is collapsed, so ``a ' b`` becomes ``A  B``.
     """
     c = _col(c)
-    cleaned = F.translate(c, "$,", "")
+    # Deleting characters with replace() is several times cheaper per row
+    # than translate(), which rebuilds the string one character at a time.
+    cleaned = F.replace(F.replace(c, F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
     cleaned = F.regexp_replace(cleaned, UNICODE_WHITESPACE_RUN, " ")
-    cleaned = F.translate(cleaned, "'", "")
+    cleaned = F.replace(cleaned, F.lit("'"), F.lit(""))
     # After the collapse the only whitespace left is the plain space, which
     # is all trim() removes.
     cleaned = F.upper(F.trim(cleaned))
-    return F.when(is_missing(c), F.lit(None).cast("string")).otherwise(
-        F.nullif(cleaned, F.lit(""))
-    )
+    # The result is empty exactly when the raw text holds nothing but the
+    # deleted characters and whitespace. Testing that on the raw text keeps
+    # the cleaning chain a single expression; nullif() would evaluate it
+    # twice per row.
+    return F.when(is_missing(c) | c.rlike(NOTHING_LEFT), F.lit(None).cast("string")).otherwise(cleaned)
 
 
 def clean_literal(value: str | None) -> str | None:
