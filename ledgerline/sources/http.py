@@ -64,7 +64,7 @@ def _fetcher(timeout_s: float, attempts: int, backoff_s: float, fail_on_error: b
             for url in urls["feed_url"]:
                 for attempt in range(attempts):
                     status, ctype, body = _fetch_once(url, timeout_s)
-                    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    fetched_at = dt.datetime.now(dt.timezone.utc)
                     if status == 200 or status not in RETRY_STATUSES or attempt == attempts - 1:
                         break
                     if not fail_on_error:
@@ -73,7 +73,10 @@ def _fetcher(timeout_s: float, attempts: int, backoff_s: float, fail_on_error: b
                 if status != 200 and fail_on_error:
                     raise RuntimeError(f"HTTP {status} fetching {url}")
                 rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["feed_url", "fetched_at", "http_status", "content_type", "body"])
+            out = pd.DataFrame(rows, columns=["feed_url", "fetched_at", "http_status", "content_type", "body"])
+            # Times carry their UTC zone, so the session's time zone cannot shift them.
+            out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
+            yield out
 
     return fetch
 
@@ -90,7 +93,9 @@ def fetch_pages(
 
     ``slices`` spreads the URLs over that many tasks (by default as they
     are partitioned), which bounds the number of concurrent connections to
-    the feed. ``page_id`` is a hash of the URL and the response time.
+    the feed. ``page_id`` is a hash of the URL and the response time. Every
+    action on the result fetches again, so land it (``land_pages``) before
+    using it more than once.
     """
     if slices:
         urls = urls.repartition(slices)
