@@ -12,7 +12,7 @@ parse is a narrow, shuffle-free projection of the pages table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,23 +55,31 @@ def successful_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("http_status") == OK_STATUS)
 
 
+def _newest_attempt(meta: DataFrame, *fields: str) -> DataFrame:
+    """Per feed URL, the named fields of its attempt with the latest time.
+
+    Ties on ``fetched_at`` go to the larger ``page_id``. The maximum of a
+    struct is combined map-side, so a URL fetched very many times still
+    moves as one partial row per task, never as one group in one task.
+    """
+    extra = [f for f in fields if f not in ("fetched_at", "page_id")]
+    newest = F.max(F.struct("fetched_at", "page_id", *extra))
+    picked = meta.groupBy("feed_url").agg(newest.alias("_newest"))
+    return picked.select("feed_url", *[F.col(f"_newest.{f}").alias(f) for f in fields])
+
+
 def superseded_page_ids(pages: DataFrame) -> DataFrame:
     """Ids of successful fetches that a later successful fetch of the URL replaces.
 
-    Works on the small metadata columns only. Ties on ``fetched_at`` go to the
-    larger ``page_id``. The result is usually tiny (only re-fetched URLs), so
-    adaptive execution can broadcast it when it is joined back to the bodies;
-    when it is not small the join stays a shuffle join.
+    Works on the small metadata columns only: the newest fetch per URL is an
+    aggregate, and the other fetches are found with an anti join of
+    metadata. The result is usually tiny (only re-fetched URLs), so adaptive
+    execution can broadcast it when it is joined back to the bodies; when it
+    is not small the join stays a shuffle join.
     """
     meta = successful_pages(pages).select(*PAGE_META)
-    newest_first = Window.partitionBy("feed_url").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc()
-    )
-    return (
-        meta.withColumn("_attempt", F.row_number().over(newest_first))
-        .where(F.col("_attempt") > 1)
-        .select("page_id")
-    )
+    newest = _newest_attempt(meta, "page_id")
+    return meta.select("page_id").join(newest.select("page_id"), "page_id", "left_anti")
 
 
 def latest_successful_pages(pages: DataFrame) -> DataFrame:
@@ -154,14 +162,9 @@ def feed_page_failures(pages: DataFrame) -> DataFrame:
 
 def unrecovered_urls(pages: DataFrame) -> DataFrame:
     """URLs whose latest attempt failed; a strict ingestion refuses to run on them."""
-    meta = pages.select(*PAGE_META)
-    newest_first = Window.partitionBy("feed_url").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc()
-    )
-    return (
-        meta.withColumn("_attempt", F.row_number().over(newest_first))
-        .where((F.col("_attempt") == 1) & (F.col("http_status") != OK_STATUS))
-        .select("feed_url", "page_id", "fetched_at", "http_status")
+    newest = _newest_attempt(pages.select(*PAGE_META), "page_id", "fetched_at", "http_status")
+    return newest.where(F.col("http_status") != OK_STATUS).select(
+        "feed_url", "page_id", "fetched_at", "http_status"
     )
 
 
