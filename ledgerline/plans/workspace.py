@@ -8,6 +8,7 @@ sub-folder, so reruns and concurrent runs never collide.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is set."""
+    """The cluster's shared checkpoint folder.
+
+    A session on a cluster must name it; without one the job stops with an
+    error, as a folder on one machine would not be reachable by the others.
+    A local session (one machine, ``local[...]`` master) that names none gets
+    a private folder, set in its configuration so later jobs reuse it.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="ledgerline-work-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach"
