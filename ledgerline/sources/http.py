@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ledgerline.streaming.source import FEED_PAGE_SCHEMA
 
@@ -57,22 +58,29 @@ def _fetch_once(url: str, timeout_s: float):
         return err.code, err.headers.get_content_type() if err.headers else None, err.read()
 
 
+def _fetch_with_retries(url: str, timeout_s: float, attempts: int, backoff_s: float, fail_on_error: bool):
+    """Every kept attempt at ``url`` as (url, fetched_at, status, content type, body)."""
+    rows = []
+    for attempt in range(attempts):
+        status, ctype, body = _fetch_once(url, timeout_s)
+        fetched_at = dt.datetime.now(dt.timezone.utc)
+        if status == 200 or status not in RETRY_STATUSES or attempt == attempts - 1:
+            break
+        if not fail_on_error:
+            rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
+        time.sleep(backoff_s * (2**attempt))
+    if status != 200 and fail_on_error:
+        raise RuntimeError(f"HTTP {status} fetching {url}")
+    rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
+    return rows
+
+
 def _fetcher(timeout_s: float, attempts: int, backoff_s: float, fail_on_error: bool):
     def fetch(batches):
         for urls in batches:
             rows = []
             for url in urls["feed_url"]:
-                for attempt in range(attempts):
-                    status, ctype, body = _fetch_once(url, timeout_s)
-                    fetched_at = dt.datetime.now(dt.timezone.utc)
-                    if status == 200 or status not in RETRY_STATUSES or attempt == attempts - 1:
-                        break
-                    if not fail_on_error:
-                        rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
-                    time.sleep(backoff_s * (2**attempt))
-                if status != 200 and fail_on_error:
-                    raise RuntimeError(f"HTTP {status} fetching {url}")
-                rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
+                rows.extend(_fetch_with_retries(url, timeout_s, attempts, backoff_s, fail_on_error))
             out = pd.DataFrame(rows, columns=["feed_url", "fetched_at", "http_status", "content_type", "body"])
             # Times carry their UTC zone, so the session's time zone cannot shift them.
             out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
@@ -115,3 +123,63 @@ def fetch_pages(
 def land_pages(pages: DataFrame, landing_dir: str) -> None:
     """Append fetched pages to the landing folder the streams read."""
     pages.select(*FEED_PAGE_SCHEMA.fieldNames()).write.mode("append").parquet(landing_dir)
+
+
+class _UrlPartition(InputPartition):
+    def __init__(self, url: str):
+        super().__init__(url)
+        self.url = url
+
+
+class _FeedPagesReader(DataSourceReader):
+    def __init__(self, options):
+        self.urls = [u for u in options.get("urls", "").split("\n") if u.strip()]
+        self.timeout_s = float(options.get("timeout", "60"))
+        self.attempts = int(options.get("attempts", "3"))
+        self.backoff_s = float(options.get("backoff", "2"))
+        self.fail_on_error = options.get("failOnError", "true").lower() == "true"
+
+    def partitions(self):
+        return [_UrlPartition(u.strip()) for u in self.urls]
+
+    def read(self, partition):
+        attempts = _fetch_with_retries(
+            partition.url, self.timeout_s, self.attempts, self.backoff_s, self.fail_on_error
+        )
+        for url, fetched_at, status, ctype, body in attempts:
+            yield (url, fetched_at, status, ctype, body)
+
+
+class FeedPagesDataSource(DataSource):
+    """``spark.read.format("feed_pages")``: one input partition per page URL.
+
+    Options: ``urls`` (one URL per line), ``timeout``, ``attempts``,
+    ``backoff`` (seconds) and ``failOnError`` (default true). Each URL is
+    fetched on an executor; the rows have the columns of ``fetch_pages``
+    without ``page_id``. Suits a URL list that fits in the options; for
+    very many pages use ``fetch_pages`` on a DataFrame of URLs.
+    """
+
+    @classmethod
+    def name(cls):
+        return "feed_pages"
+
+    def schema(self):
+        return _FETCHED
+
+    def reader(self, schema):
+        return _FeedPagesReader(self.options)
+
+
+def read_feed_pages(spark: SparkSession, urls, **options) -> DataFrame:
+    """Fetch ``urls`` through the ``feed_pages`` data source, with page ids.
+
+    As with ``fetch_pages``, every action fetches again; land the result
+    before using it more than once.
+    """
+    spark.dataSource.register(FeedPagesDataSource)
+    reader = spark.read.format("feed_pages").option("urls", "\n".join(urls))
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+    fetched = reader.load()
+    return fetched.select(F.xxhash64("feed_url", "fetched_at").alias("page_id"), *fetched.columns)

@@ -47,3 +47,24 @@ def test_fetch_fails_on_error(spark, scratch_dir):
     urls = spark.createDataFrame([(f"file://{scratch_dir}/missing.json",)], "feed_url string")
     with pytest.raises(Exception):
         fetch_pages(urls, attempts=1).collect()
+
+
+def test_data_source_fetches_each_url(spark, scratch_dir):
+    from ledgerline.sources.http import read_feed_pages
+
+    urls = []
+    for i in range(3):
+        path = os.path.join(scratch_dir, f"ds{i}.json")
+        with open(path, "w", encoding="utf-8") as f:
+            json.dump([{"loan_number": f"LN{i}"}], f)
+        urls.append(f"file://{path}")
+    pages = read_feed_pages(spark, urls)
+    assert pages.schema.fieldNames() == FEED_PAGE_SCHEMA.fieldNames()
+    # Each action fetches again: land once, then read what was landed.
+    land_pages(pages, f"{scratch_dir}/landing")
+    landed = spark.read.parquet(f"{scratch_dir}/landing")
+    rows = landed.collect()
+    assert sorted(r["feed_url"] for r in rows) == sorted(urls)
+    assert {r["http_status"] for r in rows} == {200}
+    got = sorted(r["loan_number"] for r in bronze_records(landed).collect())
+    assert got == ["LN0", "LN1", "LN2"]
