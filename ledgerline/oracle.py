@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, used to check them.
+"""SQL for the jobs, in DuckDB's dialect, stating what each one returns.
 
 Each constant states in plain SQL what one job returns, over views named
 after the tables (``loan_ledger``, ``loan_statements``, ``feed_pages``). The

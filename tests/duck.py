@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over Parquet tables registered as views."""
+"""Run SQL in DuckDB over Parquet tables registered as views."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL must return the same rows as DuckDB does.
+"""Each job that has SQL stating its result must return the same rows as DuckDB does.
 
 Jobs run on the sf0.01 tables; results are compared as multisets, and for
 jobs whose SQL has an ORDER BY, in order as well.
@@ -21,7 +21,7 @@ BATCH_JOBS = sorted(name for name in ORACLE_SQL if hasattr(jobs, name))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     got_rows = rows_of(df.collect())
     names, expected = duck_rows(sf001, ORACLE_SQL[name])
