@@ -198,8 +198,8 @@ SELECT f.page_id, f.feed_url, f.fetched_at, f.http_status,
 FROM feed_pages f WHERE f.http_status <> 200
 """
 
-# The fetch that counts for each URL, and its records as JSON objects.
-_LATEST_RECORDS = """
+# The fetch that counts for each URL, and its records as JSON objects (CTEs).
+LATEST_RECORDS_CTE = """
 latest AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY feed_url ORDER BY fetched_at DESC, page_id DESC) AS n
@@ -219,7 +219,7 @@ _REQUIRED = (
 )
 
 REQUIRED_FIELDS_PRESENT_SQL = f"""
-WITH {_LATEST_RECORDS}
+WITH {LATEST_RECORDS_CTE}
 """ + " UNION ALL ".join(
     f"""SELECT '{f}' AS field, COUNT(*) AS records,
        COUNT(*) FILTER (WHERE list_contains(json_keys(o), '{f}')) AS with_key,
@@ -227,31 +227,13 @@ WITH {_LATEST_RECORDS}
     for f in _REQUIRED
 )
 
-_FEED_SILVER = f"""
-WITH {_LATEST_RECORDS},
+FEED_SILVER_SQL = f"""
+WITH {LATEST_RECORDS_CTE},
 loan_statements AS (SELECT {", ".join(f"json_extract_string(o, '$.{f}') AS {f}" for f in _REQUIRED)} FROM records)
 SELECT * FROM ({BRONZE_TO_SILVER_SQL})
 """
 
-ELT_LOAN_RUN_SQL = _FEED_SILVER
-
-# The streams end where the batch jobs over the whole feed do.
-STREAM_FEED_TO_SILVER_SQL = _FEED_SILVER
-
-STREAM_DEBT_BY_REGION_SQL = DEBT_BY_REGION_SQL.replace("FROM loan_ledger", f"FROM ({_FEED_SILVER})")
-
-STREAM_TOP_DEBTOR_PER_REGION_SQL = TOP_DEBTOR_PER_REGION_SQL.replace(
-    "FROM loan_ledger", f"FROM ({_FEED_SILVER})"
-)
-
-STREAM_ACTIVE_LOANS_BY_COUNTRY_SQL = ACTIVE_LOANS_BY_COUNTRY_SQL.replace(
-    "FROM loan_ledger", f"FROM ({_FEED_SILVER})"
-)
-
-STREAM_BRONZE_ROW_COUNT_SQL = f"""
-WITH {_LATEST_RECORDS}
-SELECT COUNT(*) AS row_count FROM records
-"""
+ELT_LOAN_RUN_SQL = FEED_SILVER_SQL
 
 CURRENT_DEBT_BY_REGION_SQL = f"""
 WITH s AS (
@@ -313,9 +295,4 @@ ORACLE_SQL = {
     "elt_loan_run": ELT_LOAN_RUN_SQL,
     "current_debt_by_region": CURRENT_DEBT_BY_REGION_SQL,
     "debt_by_period": DEBT_BY_PERIOD_SQL,
-    "stream_feed_to_silver": STREAM_FEED_TO_SILVER_SQL,
-    "stream_debt_by_region": STREAM_DEBT_BY_REGION_SQL,
-    "stream_top_debtor_per_region": STREAM_TOP_DEBTOR_PER_REGION_SQL,
-    "stream_active_loans_by_country": STREAM_ACTIVE_LOANS_BY_COUNTRY_SQL,
-    "stream_bronze_row_count": STREAM_BRONZE_ROW_COUNT_SQL,
 }
