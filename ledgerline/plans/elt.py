@@ -69,15 +69,17 @@ def ingest_bronze(
     ``strict``, a URL whose latest attempt failed stops the run. ``limit``
     caps the number of records (the feed's quota workaround; off by
     default). With ``path`` the rows are written there as a headed CSV
-    folder, replacing it, and the folder is read back and returned.
+    folder, replacing it, and the folder is read back and returned; empty
+    strings and NULLs stay apart in the folder, so every value reads back as
+    the feed sent it.
     """
     if strict:
         require_valid(unrecovered_urls(pages), "feed pages whose latest fetch failed")
     bronze = cap_rows(bronze_records(pages, fields), limit)
     if path is None:
         return bronze
-    write_csv_layer(bronze, path)
-    return read_csv_layer(pages.sparkSession, path, fields)
+    write_csv_layer(bronze, path, keep_empty=True)
+    return read_csv_layer(pages.sparkSession, path, fields, keep_empty=True)
 
 
 def check_required_fields(pages: DataFrame, fields=TEXT_COLUMNS + AMOUNT_COLUMNS) -> None:

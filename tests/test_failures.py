@@ -12,7 +12,7 @@ from ledgerline.operators.silver import build_silver
 from ledgerline.plans.elt import read_silver, silver_layer
 from ledgerline.schema import SILVER_COLUMNS, STATEMENT_FIELDS
 from ledgerline.sinks.table import refresh_table, replace_loans_table
-from ledgerline.sources.csv_layer import read_csv_layer, write_csv_layer
+from ledgerline.sources.csv_layer import NULL_MARK, read_csv_layer, write_csv_layer
 
 NEEDED = ("loan_number", "region", "country", "loan_status", "original_principal_amount",
           "repaid_to_ibrd", "repaid_3rd_party", "undisbursed_amount")
@@ -65,6 +65,14 @@ def test_text_survives_csv_layers(spark, scratch_dir):
     assert silver["country"] == 'A "B"'
 
 
+def test_empty_keeping_layer_refuses_its_null_mark(spark, scratch_dir):
+    df = raw(spark, [("LN1",), (NULL_MARK,)], ("loan_number",))
+    with pytest.raises(Exception, match="NULL mark"):
+        write_csv_layer(df, f"{scratch_dir}/marked", keep_empty=True)
+    write_csv_layer(df, f"{scratch_dir}/plain")
+    assert read_csv_layer(spark, f"{scratch_dir}/plain", ["loan_number"]).count() == 2
+
+
 def test_ragged_silver_line_fails(spark, scratch_dir):
     path = f"{scratch_dir}/ragged"
     import os
