@@ -22,14 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
     A session on a cluster must name it; without one the job stops with an
     error, as a folder on one machine would not be reachable by the others.
     A local session (one machine, ``local[...]`` master) that names none gets
-    a private folder, set in its configuration so later jobs reuse it.
+    a private folder, set as its checkpoint folder so later jobs reuse it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="ledgerline-work-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-work-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach"
