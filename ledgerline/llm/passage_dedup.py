@@ -115,7 +115,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text.cast("binary").alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("text")).withColumn("rank", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    docs = docs.withColumn("key", F.xxhash64("text"))
+    rank = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    firsts = docs.groupBy("key").agg(F.min(rank).alias("first"))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,11 +152,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 size += (len(row[3]) - length + 1) * length
         yield judged(upto)
 
-    spans = docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, key long, span long")
+    # All three joins read the texts dealt out by key, which Spark shuffles once.
+    first_docs = docs.join(firsts, "key").where(~(rank > F.col("first")))
+    spans = first_docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, key long, span long")
     spans = spans.repartition("anchor").sortWithinPartitions("anchor", "key", "span").mapInArrow(_repeated, spans.schema)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "span")).alias("spans"))
-    firsts = docs.groupBy("key").agg(F.min("rank").alias("first"))
-    wanted = spans.join(firsts, "key")
 
     def cut(s):
         start = F.floor(s.span / 1024)
@@ -162,8 +164,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return F.struct(s.anchor.alias("anchor"), start.alias("start"), piece.alias("piece"))
 
     pieces = (
-        docs.join(wanted, (docs.key == wanted.key) & ~(F.col("rank") > F.col("first")))
-        .select("rank", docs.key, F.explode(F.transform("spans", cut)).alias("p"))
+        docs.join(firsts.join(spans, "key"), "key").where(~(rank > F.col("first")))
+        .select(rank.alias("rank"), "key", F.explode(F.transform("spans", cut)).alias("p"))
         .select("p.anchor", "rank", "key", "p.start", "p.piece")
     )
     matches = (
@@ -191,7 +193,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.int64())], ["kept", "n_spans"])
 
     plan = firsts.join(matches, "key", "left")
-    left = F.arrow_udf(keep, "kept binary, n_spans long")("text", "cuts", F.col("rank") > F.col("first"))
+    left = F.arrow_udf(keep, "kept binary, n_spans long")("text", "cuts", rank > F.col("first"))
     return (
         docs.join(plan, "key").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), left.alias("k"))
         .select("doc_id", "k.kept", "n_bytes", (F.col("n_bytes") - F.octet_length("k.kept")).alias("n_removed"), "k.n_spans")
