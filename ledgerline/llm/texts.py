@@ -25,14 +25,14 @@ def word_count(text: Column) -> Column:
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Consecutive rows of a string array as (UTF-8 bytes, row offsets).
+    """Consecutive rows of a string or binary array as (UTF-8 bytes, row offsets).
 
     A block holds whole rows of about ``max_bytes`` together, at least one. NULL
     is an empty text.
     """
     if len(texts) == 0:
         return
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)

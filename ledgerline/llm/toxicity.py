@@ -21,6 +21,7 @@ SIZES = (3, 4, 5)
 BUCKET_BITS = 17
 STRETCH = 8
 SPACE = 32
+NONE = 1 << BUCKET_BITS  # the bucket, always of weight zero, of n-grams that span words
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -31,8 +32,7 @@ _PLAIN[list(SPACES.encode())] = SPACE
 class Subwords:
     """N-grams of a block of texts, and the stretches of words to score."""
 
-    ids: list[np.ndarray]  # for each n-gram size: the bucket of the n-gram at each byte
-    valid: list[np.ndarray]  # for each size: whether the n-gram lies within one word
+    ids: np.ndarray  # for each n-gram size and byte: the bucket, or NONE outside of words
     first: np.ndarray  # byte at which each stretch begins
     last: np.ndarray  # byte after each stretch
     owner: np.ndarray  # text of each stretch, in order
@@ -46,20 +46,20 @@ class Subwords:
         begins = np.flatnonzero(~space[1:] & space[:-1]) + 1
         stops = np.flatnonzero(space[1:] & ~space[:-1]) + 1
         size = len(chars) - max(SIZES)
-        packed, ids, valid = chars[:size].astype(np.uint64), [], []
+        packed, ids = chars[:size].astype(np.uint64), []
         inner = np.zeros(size, bool)
         for n in range(2, max(SIZES) + 1):
             packed |= chars[n - 1 : n - 1 + size].astype(np.uint64) << np.uint64(8 * n - 8)
             if n in SIZES:
-                ids.append(((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-                valid.append(~inner & ~(space[:size] & space[1 : size + 1]))
+                bucket = ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+                ids.append(np.where(inner | (space[:size] & space[1 : size + 1]), NONE, bucket).astype(np.int32))
             inner |= space[n - 1 : n - 1 + size]
         word_text = np.searchsorted(ends + np.arange(len(ends)) + 1, begins, "right") - 1
         final = np.searchsorted(word_text, word_text, "right")
         start = np.arange(len(begins))
         full = (start + STRETCH <= final) | (start == np.searchsorted(word_text, word_text))
         last = np.minimum(start + STRETCH, final)[full] - 1
-        return cls(ids, valid, begins[full] - 1, stops[last], word_text[full])
+        return cls(np.stack(ids), begins[full] - 1, stops[last], word_text[full])
 
 
 @dataclass
@@ -71,8 +71,8 @@ class ToxicityModel:
 
     def stretch_scores(self, sub: Subwords) -> np.ndarray:
         """Log odds of each stretch."""
-        total = sum(np.where(ok, self.weight[i], 0) for i, ok in zip(sub.ids, sub.valid))
-        count = sum(ok.astype(np.int32) for ok in sub.valid)
+        total = sum(self.weight[i] for i in sub.ids)
+        count = (sub.ids != NONE).sum(0, dtype=np.int32)
         total, count = (np.concatenate(([0], np.cumsum(x, dtype=t))) for x, t in ((total, np.float64), (count, np.int64)))
         return (total[sub.last] - total[sub.first]) / np.maximum(count[sub.last] - count[sub.first], 1) + self.bias
 
@@ -93,29 +93,39 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, *, dim: int = 8, roun
     rng = np.random.default_rng(seed)
     buckets = 1 << BUCKET_BITS
     if len(set(labels.tolist())) < 2:
-        return ToxicityModel(np.zeros(buckets, np.float32), 0.0)
-    ends = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-    sub = Subwords.of(np.frombuffer(b"".join(texts), np.uint8), ends)
+        return ToxicityModel(np.zeros(buckets + 1, np.float32), 0.0)
+    subs = [Subwords.of(*block) for block in text_blocks(pa.array(texts, pa.large_binary()))]
+    sizes = np.cumsum([0] + [len(s.owner) for s in subs])
+    before, owner_of = 0, []
+    for (_, ends), sub in zip(text_blocks(pa.array(texts, pa.large_binary())), subs):
+        owner_of.append(sub.owner + before)
+        before += len(ends) - 1
+    owner_of = np.concatenate(owner_of)
     embed = rng.normal(0, 0.1, (buckets, dim))
     out = np.array([-1.0, 1.0])[None, :] * np.abs(rng.normal(0.5, 0.1, (dim, 1)))
     bias, seen, seen_out = np.zeros(2), np.full((buckets, dim), 1e-6), np.full((dim, 2), 1e-6)
 
     def model() -> ToxicityModel:
-        return ToxicityModel((embed @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+        return ToxicityModel(np.append(embed @ (out[:, 1] - out[:, 0]), 0).astype(np.float32), float(bias[1] - bias[0]))
+
+    def bag(stretch: int) -> np.ndarray:
+        block = int(np.searchsorted(sizes, stretch, "right")) - 1
+        sub, i = subs[block], stretch - sizes[block]
+        ids = sub.ids[:, sub.first[i] : sub.last[i]].ravel()
+        return ids[ids != NONE]
 
     def learn(chosen: np.ndarray) -> None:
         nonlocal embed, out, bias, seen, seen_out
         for part in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 512)):
-            spans = [(sub.first[i], sub.last[i]) for i in part]
-            bags = [np.concatenate([i[a:b][ok[a:b]] for i, ok in zip(sub.ids, sub.valid)]) for a, b in spans]
-            sizes = np.maximum([len(b) for b in bags], 1)
+            bags = [bag(i) for i in part]
+            counts = np.maximum([len(b) for b in bags], 1)
             ids, owner = np.concatenate(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-            mean = np.stack([np.bincount(owner, embed[ids, d], len(bags)) for d in range(dim)], 1) / sizes[:, None]
+            mean = np.stack([np.bincount(owner, embed[ids, d], len(bags)) for d in range(dim)], 1) / counts[:, None]
             odds = mean @ out + bias
             error = np.exp(odds - odds.max(1, keepdims=True))
             error /= error.sum(1, keepdims=True)
-            error[np.arange(len(part)), labels[sub.owner[part]]] -= 1
-            back = (error @ out.T) / sizes[:, None]
+            error[np.arange(len(part)), labels[owner_of[part]]] -= 1
+            back = (error @ out.T) / counts[:, None]
             grad = np.stack([np.bincount(ids, back[owner, d], buckets) for d in range(dim)], 1)
             grad_out = mean.T @ error
             seen += grad**2
@@ -125,10 +135,11 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, *, dim: int = 8, roun
             bias -= 0.5 * error.mean(0)
 
     for _ in range(3):
-        learn(rng.choice(len(sub.owner), min(len(sub.owner), 8 * len(texts)), replace=False))
-    starts = np.flatnonzero(np.diff(sub.owner, prepend=-1))
+        learn(rng.choice(len(owner_of), min(len(owner_of), 8 * len(texts)), replace=False))
+    starts = np.flatnonzero(np.diff(owner_of, prepend=-1))
     for _ in range(rounds):
-        order = np.lexsort((model().stretch_scores(sub), sub.owner))
+        now = model()
+        order = np.lexsort((np.concatenate([now.stretch_scores(sub) for sub in subs]), owner_of))
         learn(order[np.append(starts[1:], len(order)) - 1])
     return model()
 
