@@ -51,20 +51,19 @@ def permuted(number: Column, total: int, seed: int) -> Column:
 
 
 def shard_documents(
-    docs: DataFrame, shards: int, id_col: str = "doc_id", *, order_by: list[str] | None = None, seed: int = 0
+    docs: DataFrame, shards: int, id_col: str = "doc_id", *, seed: int = 0
 ) -> DataFrame:
     """``docs`` with ``shard`` (int, from 0) and ``slot`` (long, from 0 in each shard).
 
-    Shard sizes differ by one row at most. Rows are numbered by ``id_col`` and then
-    ``order_by`` (default: every other column that can be ordered), NULLs first, so
-    reruns agree; identical rows are interchangeable. Columns already called shard
+    Shard sizes differ by one row at most. Rows are numbered by ``id_col``, NULLs
+    first, and then by a hash of all columns but maps, so reruns agree; identical rows
+    are interchangeable. Columns already called shard
     or slot are replaced. An empty table gives no rows. The rows are written once
     under the work folder, where their range partition and place are recorded.
     """
     docs = docs.drop("shard", "slot")
-    if order_by is None:
-        order_by = [f.name for f in docs.schema if f.name != id_col and f.dataType.typeName() not in ("map", "variant")]
-    order = [F.col(f"`{c}`") for c in [id_col, *order_by]]
+    plain = [F.col(f"`{f.name}`") for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
+    order = [F.col(f"`{id_col}`"), F.xxhash64(*plain)]
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     ranged = docs.repartitionByRange(*order).sortWithinPartitions(*order)
