@@ -8,11 +8,12 @@ from ledgerline.functions.cleaning import (
     parse_amount,
     zero_if_null,
 )
-from ledgerline.functions.money import exact_sum, round_cents
+from ledgerline.functions.money import cents, exact_sum, round_cents
 
 __all__ = [
     "clean_literal",
     "clean_text",
+    "cents",
     "exact_sum",
     "is_missing",
     "is_valid_amount",

@@ -21,8 +21,9 @@ UNICODE_WHITESPACE_RUN = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]+"
 NOTHING_LEFT = r"^[\x09-\x0D\x1C-\x20\x85\p{Z}$,']*$"
 
 # Decimal text accepted as an amount: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent, optional edge spaces.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# fraction (or a bare fraction), optional exponent, optional edge spaces. It
+# ends in \z, as $ would also accept a line terminator such as U+0085.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c) -> Column:
@@ -101,7 +102,7 @@ def parse_amount(c, name: str | None = None) -> Column:
     return (
         F.when(is_missing(c), F.lit(None).cast("double"))
         .when(~c.rlike(DECIMAL_TEXT), error)
-        .when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), error)
+        .when(value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), error)
         .otherwise(value)
     )
 

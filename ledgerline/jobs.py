@@ -185,13 +185,14 @@ def ingest_with_row_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elt_loan_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole run; returns the new loans table (reports are on the result)."""
+    """The whole run; returns the new loans table (its row count and reports are written beside the layers)."""
     base = fresh_dir(spark, "run")
     result = elt.run_elt(
         _pages(spark, tables_dir),
         bronze_path=f"{base}/bronze",
         silver_path=f"{base}/silver",
         table=fresh_table_name("loans"),
+        reports_path=f"{base}/reports",
     )
     return result.loans
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import round_cents
+from ledgerline.functions import cents, exact_sum, round_cents
 from ledgerline.operators import reports
 from ledgerline.operators.silver import statement_measures
-from ledgerline.schema import EXACT_MONEY, PAID_STATUS, TOP_K
+from ledgerline.schema import PAID_STATUS, TOP_K
 
 
 def bronze_debt_by_region(bronze: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def latest_statements(bronze: DataFrame, text_columns=("region",)) -> DataFrame:
                 F.struct(
                     period.alias("period"),
                     *[F.col(c) for c in text_columns],
-                    F.col("debt_remaining").cast(EXACT_MONEY).alias("debt"),
+                    F.col("debt_remaining").alias("debt"),
                 )
             ).alias("s")
         )
@@ -77,9 +77,9 @@ def current_debt_by_region(bronze: DataFrame) -> DataFrame:
     """
     latest = latest_statements(bronze, ("region",))
     totals = latest.groupBy("region").agg(
-        F.count(F.lit(1)).alias("loans"), F.sum("debt").alias("_total")
+        F.count(F.lit(1)).alias("loans"), exact_sum("debt").alias("_total")
     )
-    rounded = F.round(F.col("_total"), 2)
+    rounded = cents("_total")
     return totals.orderBy(rounded.desc(), F.col("region").asc_nulls_first()).select(
         "region", "loans", round_cents("_total").alias("debt_remaining")
     )
@@ -99,7 +99,7 @@ def debt_by_period(bronze: DataFrame) -> DataFrame:
     period = F.to_date(F.try_to_timestamp(F.col("end_of_period"), F.lit(PERIOD_FORMAT)))
     totals = rows.groupBy(period.alias("period")).agg(
         F.count_distinct("loan_number").alias("loans"),
-        F.sum(F.col("debt_remaining").cast(EXACT_MONEY)).alias("_total"),
+        exact_sum("debt_remaining").alias("_total"),
     )
     return totals.orderBy(F.col("period").asc_nulls_first()).select(
         "period", "loans", round_cents("_total").alias("debt_remaining")

@@ -91,11 +91,14 @@ def repeated_rows(bronze: DataFrame, columns=STATEMENT_FIELDS) -> DataFrame:
 
     NULL equals NULL and text is compared byte-exact. One row per distinct
     repeated row: its raw ``loan_number`` and ``end_of_period`` and
-    ``copies``, in no order. The grouping is map-side combined, so a row
-    repeated many times moves as one partial count per task.
+    ``copies``, in no order. Rows are grouped by two 64-bit hashes of all
+    their columns, so only hashes and the two reported fields are shuffled.
     """
-    counts = bronze.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.where(F.col("copies") >= 2).select("loan_number", "end_of_period", "copies")
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    keys = [F.xxhash64(F.lit(seed), nulls, *[F.col(c) for c in columns]).alias(f"_h{seed}") for seed in (1, 2)]
+    counts = bronze.select(*keys, F.struct("loan_number", "end_of_period").alias("_row"))
+    counts = counts.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("copies"), F.first("_row").alias("_row"))
+    return counts.where(F.col("copies") >= 2).select("_row.loan_number", "_row.end_of_period", "copies")
 
 
 def require_valid(report: DataFrame, what: str) -> None:

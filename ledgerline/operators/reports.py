@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import clean_literal, exact_sum, round_cents
+from ledgerline.functions import cents, clean_literal, exact_sum, round_cents
 from ledgerline.schema import PAID_STATUS, TOP_K
 
 
@@ -66,7 +66,7 @@ def debt_by_keys(loans: DataFrame, keys, measure: str = "debt_remaining") -> Dat
 
 def ordered_totals(totals: DataFrame, keys, measure: str = "debt_remaining") -> DataFrame:
     """Exact totals (column ``_total``) rounded to cents, largest first."""
-    rounded = F.round(F.col("_total"), 2)
+    rounded = cents("_total")
     return totals.orderBy(rounded.desc(), *_keys_first(keys)).select(
         *keys, round_cents("_total").alias(measure)
     )
@@ -133,7 +133,7 @@ def top_debtor_per_region(loans: DataFrame) -> DataFrame:
 def top_debtors(totals: DataFrame) -> DataFrame:
     """Leaders of exact (region, country) totals (column ``_total``), as above."""
     leaders = totals.withColumn("_rank", _rank_in_region(totals)).where(F.col("_rank") == 1)
-    rounded = F.round(F.col("_total"), 2)
+    rounded = cents("_total")
     return (
         leaders.where(rounded != 0)
         .orderBy(rounded.desc(), F.col("region").asc_nulls_first(), F.col("country").asc_nulls_first())
@@ -200,7 +200,7 @@ def overpaid_loans_by_country(loans: DataFrame) -> DataFrame:
         F.count_distinct("loan_number").alias("loans"),
         exact_sum(-F.col("debt_remaining")).alias("_total"),
     )
-    rounded = F.round(F.col("_total"), 2)
+    rounded = cents("_total")
     return counts.orderBy(rounded.desc(), F.col("country").asc_nulls_first()).select(
         "country", "loans", round_cents("_total").alias("overpaid")
     )

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators import reports
 from ledgerline.operators.quality import require_valid
 from ledgerline.operators.silver import build_silver
+from ledgerline.plans.workspace import fresh_dir
 from ledgerline.schema import (
     AMOUNT_COLUMNS,
-    FEED_RECORD_FIELDS,
     PAID_STATUS,
     SILVER_COLUMNS,
     STATEMENT_FIELDS,
@@ -37,6 +37,7 @@ from ledgerline.sinks.table import replace_loans_table
 from ledgerline.sources.csv_layer import read_csv_layer, write_csv_layer
 from ledgerline.sources.feed import (
     bronze_records,
+    discover_record_fields,
     required_fields_present,
     unrecovered_urls,
 )
@@ -60,7 +61,7 @@ def ingest_bronze(
     path: str | None = None,
     limit: int | None = None,
     strict: bool = False,
-    fields=FEED_RECORD_FIELDS,
+    fields=None,
 ) -> DataFrame:
     """Land the feed's records unchanged as the bronze layer.
 
@@ -71,8 +72,10 @@ def ingest_bronze(
     default). With ``path`` the rows are written there as a headed CSV
     folder, replacing it, and the folder is read back and returned; empty
     strings and NULLs stay apart in the folder, so every value reads back as
-    the feed sent it.
+    the feed sent it. ``fields`` names the columns; by default they are the known
+    fields and any other key that a record carries, found in a pass of its own.
     """
+    fields = fields or discover_record_fields(pages)
     if strict:
         require_valid(unrecovered_urls(pages), "feed pages whose latest fetch failed")
     bronze = cap_rows(bronze_records(pages, fields), limit)
@@ -113,7 +116,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class RunResult:
-    """What a whole run leaves behind: the table and its reports (all lazy)."""
+    """What a whole run leaves behind: the table, and its written row count and reports."""
 
     loans: DataFrame
     row_count: DataFrame
@@ -132,6 +135,7 @@ def run_elt(
     strict: bool = False,
     limit: int | None = None,
     check_fields: bool = True,
+    reports_path: str | None = None,
 ) -> RunResult:
     """Run the whole pipeline from fetched feed pages to the three reports.
 
@@ -140,7 +144,8 @@ def run_elt(
     rows load into a staging table, and the loans table is replaced only
     after all of them have loaded. ``check_fields`` first makes sure each
     field silver needs occurs in some record (one extra pass over the page
-    bodies). Rerunning on the same pages gives the same table and reports.
+    bodies). The row count and the three reports are written below ``reports_path``,
+    by default a fresh work folder, and read back. Rerunning on the same pages gives the same table and reports.
     """
     spark = pages.sparkSession
     if check_fields:
@@ -148,10 +153,14 @@ def run_elt(
     bronze = ingest_bronze(pages, bronze_path, limit=limit, strict=strict)
     silver = silver_layer(bronze.select(*STATEMENT_FIELDS), silver_path)
     loans = replace_loans_table(spark, silver, table)
-    return RunResult(
-        loans=loans,
-        row_count=reports.loans_row_count(loans),
-        debt_by_region=reports.debt_by_region(loans),
-        top_debtor_per_region=reports.top_debtor_per_region(loans),
-        active_loans_by_country=reports.active_loans_by_country(loans, k, paid_status),
-    )
+    made = {
+        "row_count": reports.loans_row_count(loans),
+        "debt_by_region": reports.debt_by_region(loans),
+        "top_debtor_per_region": reports.top_debtor_per_region(loans),
+        "active_loans_by_country": reports.active_loans_by_country(loans, k, paid_status),
+    }
+    base = reports_path or fresh_dir(spark, "reports")
+    for name, report in made.items():
+        # One small file, so the rows read back in the report's order.
+        report.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
+    return RunResult(loans=loans, **{name: spark.read.parquet(f"{base}/{name}") for name in made})

@@ -115,6 +115,11 @@ INGEST_ROW_CAP = 50000
 # are partitioned: 26 integer digits, 12 fractional.
 EXACT_MONEY = T.DecimalType(38, 12)
 
+# Type of what lies past the twelfth decimal. Doubles hold 17 digits at most, so
+# only amounts below this bound have any there.
+SMALL_MONEY = T.DecimalType(37, 30)
+SMALL_BELOW = 1e6
+
 
 def all_string_schema(names) -> T.StructType:
     """A schema of nullable string columns with the given names, in order."""

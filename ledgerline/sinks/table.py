@@ -7,9 +7,9 @@ truncated). Amount text is parsed strictly before it gets here, so a bad
 amount fails the job too.
 
 Replacing is done through a staging table: the new rows are loaded into a
-fresh table first, and only when every row has loaded is the old table
-dropped and the staging table renamed in its place. A failed load therefore
-leaves the previous table readable. Between the drop and the rename there is
+fresh table first, and only when every row has loaded is the old table renamed
+aside and the staging table renamed in its place. A failed load or rename
+therefore leaves the previous table readable. Between the two renames there is
 a short gap in which the name does not resolve.
 """
 
@@ -46,11 +46,15 @@ def load_by_position(silver: DataFrame, table: str) -> None:
     silver.write.insertInto(table)
 
 
+def _rename(spark: SparkSession, table: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {table} RENAME TO {to}")
+
+
 def replace_loans_table(spark: SparkSession, silver: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` with ``silver`` and return the new table.
 
     All rows are validated by loading them into a staging table; the old
-    table is only dropped once that load has succeeded.
+    table is only dropped once the new one has taken its name.
     """
     staging = fresh_table_name(f"{table.split('.')[-1]}_staging")
     if "." in table:
@@ -61,8 +65,18 @@ def replace_loans_table(spark: SparkSession, silver: DataFrame, table: str) -> D
     except Exception:
         drop_table(spark, staging)
         raise
-    drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    aside = f"{staging}_old" if spark.catalog.tableExists(table) else None
+    if aside:
+        _rename(spark, table, aside)
+    try:
+        _rename(spark, staging, table)
+    except Exception:
+        if aside:
+            _rename(spark, aside, table)
+        drop_table(spark, staging)
+        raise
+    if aside:
+        drop_table(spark, aside)
     return spark.table(table)
 
 

@@ -24,30 +24,42 @@ OK_STATUS = 200
 PAGE_META = ("page_id", "feed_url", "fetched_at", "http_status")
 
 
-def record_array_type(fields=FEED_RECORD_FIELDS) -> T.ArrayType:
-    """Type of a page body: an array of records whose fields are all text.
+def _whole_array(body: Column, record: T.DataType) -> Column:
+    """All records of a body as an array of ``record``, or an error.
 
-    Declaring every field as a string keeps JSON strings byte-exact and turns
-    JSON numbers into the text of their value, whether the feed sent them
-    bare or quoted.
+    The body is parsed once, wrapped in an object that ends in a marker. Text after
+    the array, a second array, a cut-off body or a value that is no object breaks the
+    wrapping object or leaves the marker or a record empty, and fails the job.
     """
-    return T.ArrayType(all_string_schema(fields), containsNull=True)
+    wrapped = F.concat(F.lit('{"r": '), body, F.lit(', "end": "1"}'))
+    kind = T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField("end", T.StringType())])
+    parsed = F.from_json(wrapped, kind, {"mode": "FAILFAST"})
+    array = body.rlike(r"^\s*\[")
+    error = F.raise_error(F.lit("feed page body is not a JSON array of objects"))
+
+    def checked(page: Column) -> Column:
+        whole = array & page["end"].isNotNull() & page["r"].isNotNull()
+        return F.when(whole & ~F.exists(page["r"], lambda r: r.isNull()), page["r"]).otherwise(error)
+
+    # Bound to a lambda variable, the parsed page is checked and returned without a second parse.
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def body_records(body: Column, fields) -> Column:
-    """Parse a body into its record array, failing on anything but an array.
+    """The records of a body as structs of text fields.
 
-    A body that is not a JSON array of objects raises an error naming the
-    problem, so a malformed successful page can never load as zero rows.
+    Declaring every field as a string keeps JSON strings byte-exact and turns
+    JSON numbers into the text of their value, whether the feed sent them
+    bare or quoted. Anything but one JSON array of objects fails the job, so
+    a malformed successful page can never load as zero rows.
     """
-    parsed = F.from_json(body, record_array_type(fields), {"mode": "FAILFAST"})
-    not_array = ~body.rlike(r"^\s*\[")
-    bad_element = F.exists(parsed, lambda r: r.isNull())
-    return (
-        F.when(not_array | parsed.isNull(), F.raise_error(F.lit("feed page body is not a JSON array")))
-        .when(bad_element, F.raise_error(F.lit("feed page body holds a value that is not a JSON object")))
-        .otherwise(parsed)
-    )
+    return _whole_array(body, all_string_schema(fields))
+
+
+def _record_maps(pages: DataFrame) -> DataFrame:
+    """Every record of the fetches that count, as a map from key to text."""
+    records = _whole_array(F.col("body"), T.MapType(T.StringType(), T.StringType()))
+    return latest_successful_pages(pages).select(F.explode(records).alias("m"))
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
@@ -120,19 +132,13 @@ def bronze_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
 
 
 def discover_record_fields(pages: DataFrame, known=FEED_RECORD_FIELDS) -> tuple[str, ...]:
-    """Known record fields followed by any other keys found in successful bodies.
+    """Known record fields followed by any other keys that landed records carry.
 
     Costs one pass over the bodies; the result collected to the driver is the
     set of distinct keys, which is bounded by the feed's vocabulary, not by
     its size.
     """
-    objects = F.from_json(F.col("body"), T.ArrayType(T.StringType()), {"mode": "FAILFAST"})
-    keys = (
-        successful_pages(pages)
-        .select(F.explode(objects).alias("o"))
-        .select(F.explode(F.json_object_keys("o")).alias("k"))
-        .distinct()
-    )
+    keys = _record_maps(pages).select(F.explode(F.map_keys("m")).alias("k")).distinct()
     found = sorted(r["k"] for r in keys.collect())
     return tuple(known) + tuple(k for k in found if k not in set(known))
 
@@ -171,17 +177,15 @@ def unrecovered_urls(pages: DataFrame) -> DataFrame:
 def required_fields_present(pages: DataFrame, fields) -> DataFrame:
     """For each named field, how many bronze records carry the key and a value.
 
-    Bodies are split into record objects as text, and each record is probed
-    with ``json_object_keys`` and ``get_json_object``; everything is one
-    partial-then-final aggregate with a single output row per field.
+    Each record is parsed once into a map, in which the fields are looked up;
+    everything is one partial-then-final aggregate with a single output row
+    per field.
     """
-    objects = F.from_json(F.col("body"), T.ArrayType(T.StringType()), {"mode": "FAILFAST"})
-    recs = latest_successful_pages(pages).select(F.explode(objects).alias("o"))
-    keys = F.json_object_keys("o")
+    recs = _record_maps(pages)
     aggs = [F.count(F.lit(1)).alias("records")]
     for f in fields:
-        aggs.append(F.sum(F.array_contains(keys, f).cast("long")).alias(f"k_{f}"))
-        aggs.append(F.count(F.get_json_object("o", f"$['{f}']")).alias(f"v_{f}"))
+        aggs.append(F.sum(F.map_contains_key("m", f).cast("long")).alias(f"k_{f}"))
+        aggs.append(F.count(F.col("m")[f]).alias(f"v_{f}"))
     totals = recs.agg(*aggs)
     per_field = F.explode(
         F.array(

@@ -29,12 +29,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerline.functions import clean_text
+from ledgerline.functions import clean_text, exact_sum
 from ledgerline.operators import reports
 from ledgerline.operators.silver import build_silver, raw_debt_remaining
 from ledgerline.schema import (
     AMOUNT_COLUMNS,
-    EXACT_MONEY,
     FEED_RECORD_FIELDS,
     PAID_STATUS,
     SILVER_COLUMNS,
@@ -114,18 +113,16 @@ def read_silver(spark: SparkSession, work_dir: str) -> DataFrame:
 def _signed_rows(records: DataFrame, text_columns) -> DataFrame:
     """Signed (cleaned keys, exact debt) rows of the fetches that count."""
     payload = {c: clean_text(c) for c in text_columns}
-    payload["debt"] = raw_debt_remaining().cast(EXACT_MONEY)
+    payload["debt"] = raw_debt_remaining()
     changes = newest_fetch_changes(records, payload, remember=True)
-    return changes.select(
-        *text_columns, "sign", (F.col("debt").cast(EXACT_MONEY) * F.col("sign")).alias("signed_debt")
-    )
+    return changes.select(*text_columns, "sign", (F.col("debt").cast("double") * F.col("sign")).alias("signed_debt"))
 
 
 def running_debt(records: DataFrame, keys) -> DataFrame:
     """Per group, the exact debt total ``_total`` and the row count ``rows``."""
     signed = _signed_rows(records, keys)
     return signed.groupBy(*keys).agg(
-        F.sum("signed_debt").cast(EXACT_MONEY).alias("_total"),
+        exact_sum("signed_debt").alias("_total"),
         F.sum("sign").cast("long").alias("rows"),
     )
 

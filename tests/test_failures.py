@@ -95,3 +95,38 @@ def test_top_ten_tie_goes_by_name(spark):
 
 def test_statement_field_count():
     assert len(STATEMENT_FIELDS) == 33
+
+
+def test_old_table_survives_a_failed_rename(spark, monkeypatch):
+    from ledgerline.plans.workspace import fresh_table_name
+    from ledgerline.schema import SILVER_SCHEMA
+    from ledgerline.sinks import table as sink
+
+    name, rename, calls = fresh_table_name("kept"), sink._rename, []
+    row = ("LN1", "R", "C", "S", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)
+    sink.replace_loans_table(spark, spark.createDataFrame([row], SILVER_SCHEMA), name)
+
+    def failing(session, table, to):
+        calls.append(to)
+        if len(calls) == 2:
+            raise RuntimeError("made-up catalog failure")
+        rename(session, table, to)
+
+    monkeypatch.setattr(sink, "_rename", failing)
+    with pytest.raises(RuntimeError, match="catalog failure"):
+        sink.replace_loans_table(spark, spark.createDataFrame([row, row], SILVER_SCHEMA), name)
+    assert spark.table(name).count() == 1
+    monkeypatch.undo()
+    assert sink.replace_loans_table(spark, spark.createDataFrame([row, row], SILVER_SCHEMA), name).count() == 2
+
+
+def test_whole_run_writes_its_reports(spark, sf0001, scratch_dir):
+    from ledgerline.plans.elt import run_elt
+    from ledgerline.plans.workspace import fresh_table_name
+
+    pages, name = spark.read.parquet(f"{sf0001}/feed_pages.parquet"), fresh_table_name("run")
+    for _ in range(2):  # a second run replaces all that the first one left
+        run = run_elt(pages, f"{scratch_dir}/bronze", f"{scratch_dir}/silver", name, reports_path=f"{scratch_dir}/reports")
+    written = {r: spark.read.parquet(f"{scratch_dir}/reports/{r}") for r in ("row_count", "debt_by_region", "top_debtor_per_region", "active_loans_by_country")}
+    assert written["row_count"].first()[0] == run.loans.count() > 0
+    assert all(report.count() for report in written.values())

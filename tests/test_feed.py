@@ -7,7 +7,14 @@ import datetime as dt
 import pytest
 
 from ledgerline.plans.elt import ingest_bronze
-from ledgerline.sources.feed import feed_page_failures, superseded_page_ids, unrecovered_urls
+from ledgerline.schema import FEED_RECORD_FIELDS
+from ledgerline.sources.feed import (
+    feed_page_failures,
+    parse_feed_pages,
+    required_fields_present,
+    superseded_page_ids,
+    unrecovered_urls,
+)
 from ledgerline.streaming.source import FEED_PAGE_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -54,7 +61,34 @@ def test_strict_ingest_refuses_unrecovered(pages):
         ingest_bronze(pages, strict=True)
 
 
-def test_bad_body_fails(spark):
-    bad = spark.createDataFrame([fetch(1, "a", 0, 200, body='{"not": "an array"}')], FEED_PAGE_SCHEMA)
-    with pytest.raises(Exception, match="not a JSON array"):
-        ingest_bronze(bad).collect()
+BAD_BODIES = [
+    '{"not": "an array"}',
+    '[{"loan_number": "A"}][{"loan_number": "B"}]',
+    '[{"loan_number": "A"}] and more',
+    '[{"loan_number": "A"}], "x": [{"loan_number": "B"}',
+    '[{"loan_number": "A"}, null]',
+    '[{"loan_number": "A"}, 7]',
+    '[{"loan_number": "A"',
+    "",
+    "<html></html>",
+]
+
+
+@pytest.mark.parametrize("body", BAD_BODIES)
+def test_bad_body_fails(spark, body):
+    bad = spark.createDataFrame([fetch(1, "a", 0, 200, body=body)], FEED_PAGE_SCHEMA)
+    for job in (parse_feed_pages(bad), required_fields_present(bad, ["region"])):
+        with pytest.raises(Exception, match="(?i)not a JSON array|malformed|parse"):
+            job.collect()
+
+
+def test_body_is_parsed_once(pages):
+    plan = parse_feed_pages(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_new_keys_are_landed(spark):
+    body = ' [\n{"loan_number": "LN1", "lead_unit": "Made up", "n": 1.5}, {}]\n'
+    landed = ingest_bronze(spark.createDataFrame([fetch(1, "a", 0, 200, body=body)], FEED_PAGE_SCHEMA))
+    assert landed.columns == [*FEED_RECORD_FIELDS, "lead_unit", "n"]
+    assert [(r.loan_number, r.lead_unit, r.n) for r in landed.collect()] == [("LN1", "Made up", "1.5"), (None, None, None)]
