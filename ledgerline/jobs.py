@@ -18,7 +18,7 @@ from ledgerline.plans import elt
 from ledgerline.plans.workspace import fresh_dir, fresh_table_name
 from ledgerline.schema import INGEST_ROW_CAP, STATEMENT_FIELDS, TEXT_COLUMNS, AMOUNT_COLUMNS
 from ledgerline.sinks.jdbc import publish_to_database
-from ledgerline.sinks.table import refresh_table
+from ledgerline.sinks.table import refresh_table, replace_loans_table
 from ledgerline.sources import feed
 from ledgerline.sources.http import fetch_pages, land_pages, page_urls
 from ledgerline.streaming.source import FEED_PAGE_SCHEMA
@@ -159,9 +159,30 @@ def refresh_loans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_table(spark, silver, fresh_table_name("loans"))
 
 
+def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_reports.loan_status_history(_statements(spark, tables_dir))
+
+
+def verify_loaded_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loans table loaded from the raw rows, compared with them column by column."""
+    bronze = _statements(spark, tables_dir)
+    loans = replace_loans_table(spark, build_silver(bronze), fresh_table_name("loans"))
+    return quality.compare_load(bronze, loans)
+
+
 # Feed pages.
 
 
+def feed_body_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_body_failures(read_table(spark, tables_dir, "feed_captures"))
+
+
+def ingest_changing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze landed from a feed with new fields and broken pages, which go to a quarantine."""
+    base = fresh_dir(spark, "changing-feed")
+    return elt.ingest_changing_feed(read_table(spark, tables_dir, "feed_captures"), f"{base}/bronze", f"{base}/quarantine")
+
+
 def parse_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.parse_feed_pages(_pages(spark, tables_dir))
 

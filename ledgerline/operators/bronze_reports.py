@@ -9,10 +9,10 @@ aggregate; the answers equal those of the report over the loaded table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import cents, exact_sum, round_cents
+from ledgerline.functions import cents, clean_text, exact_sum, round_cents
 from ledgerline.operators import reports
 from ledgerline.operators.silver import statement_measures
 from ledgerline.schema import PAID_STATUS, TOP_K
@@ -104,3 +104,28 @@ def debt_by_period(bronze: DataFrame) -> DataFrame:
     return totals.orderBy(F.col("period").asc_nulls_first()).select(
         "period", "loans", round_cents("_total").alias("debt_remaining")
     )
+
+
+def loan_status_history(bronze: DataFrame) -> DataFrame:
+    """From when to when every loan held each status, from its monthly statements.
+
+    One row per spell, a longest run of a loan's successive periods with the same
+    status: ``loan_number``, ``first_period``, ``last_period``, ``loan_status`` and
+    ``periods``. Rows without number, status or readable period are left out; of
+    several statuses in one period the last in code-point order holds. The windows
+    run over one row per loan and period.
+    """
+    period = F.to_date(F.try_to_timestamp(F.col("end_of_period"), F.lit(PERIOD_FORMAT)))
+    rows = bronze.select(
+        clean_text("loan_number").alias("loan_number"), period.alias("period"), clean_text("loan_status").alias("loan_status")
+    ).dropna()
+    monthly = rows.groupBy("loan_number", "period").agg(F.max("loan_status").alias("loan_status"))
+    by_period = Window.partitionBy("loan_number").orderBy("period")
+    begins = F.coalesce(F.lag("loan_status").over(by_period) != F.col("loan_status"), F.lit(True)).cast("int")
+    spells = monthly.withColumn("_begins", begins).withColumn("_spell", F.sum("_begins").over(by_period))
+    return spells.groupBy("loan_number", "_spell").agg(
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.first("loan_status").alias("loan_status"),
+        F.count(F.lit(1)).alias("periods"),
+    ).drop("_spell")

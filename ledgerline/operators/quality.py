@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import clean_text, is_valid_amount
-from ledgerline.schema import AMOUNT_COLUMNS, COLUMN_WIDTHS, STATEMENT_FIELDS
+from ledgerline.functions import clean_text, exact_sum, is_missing, is_valid_amount, round_cents
+from ledgerline.schema import AMOUNT_COLUMNS, COLUMN_WIDTHS, EXACT_MONEY, STATEMENT_FIELDS, TEXT_COLUMNS
 
 
 def _pairs(columns, value_of) -> F.Column:
@@ -101,6 +101,38 @@ def repeated_rows(bronze: DataFrame, columns=STATEMENT_FIELDS) -> DataFrame:
     return counts.where(F.col("copies") >= 2).select("_row.loan_number", "_row.end_of_period", "copies")
 
 
+def compare_load(bronze: DataFrame, loans: DataFrame) -> DataFrame:
+    """Values and totals of the loaded table beside those of the raw rows, by column.
+
+    One row for each text and amount column: ``source_values`` (raw values that
+    aren't missing), ``loaded_values`` and, for amounts, ``source_total`` and
+    ``loaded_total`` rounded to cents. The raw totals are summed from the text as
+    decimals, apart from the parser that the load uses.
+    """
+
+    def counted(df: DataFrame, present, total, side: str) -> DataFrame:
+        columns = TEXT_COLUMNS + AMOUNT_COLUMNS
+        aggs = [F.count(F.when(present(c), 1)).alias(f"n_{c}") for c in columns]
+        aggs += [total(c).alias(f"t_{c}") for c in AMOUNT_COLUMNS]
+        totals = {c: F.col(f"t_{c}") if c in AMOUNT_COLUMNS else F.lit(None).cast("double") for c in columns}
+        rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias(f"{side}_values"), totals[c].alias(f"{side}_total")) for c in columns]
+        return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+    def raw_total(c: str):
+        amount = F.trim(F.col(c), F.lit(" \t\n\r\f\u000b")).try_cast(EXACT_MONEY)
+        return F.round(F.sum(F.when(~is_missing(c), amount)), 2).cast("double")
+
+    source = counted(bronze, lambda c: ~is_missing(c), raw_total, "source")
+    loaded = counted(loans, lambda c: F.col(c).isNotNull(), lambda c: round_cents(exact_sum(c)), "loaded")
+    return source.join(loaded, "column_name").select("column_name", "source_values", "loaded_values", "source_total", "loaded_total")
+
+
+def lost_amounts(comparison: DataFrame) -> DataFrame:
+    """The failed checks of ``compare_load``: amount columns whose count or total changed."""
+    same = (F.col("source_values") == F.col("loaded_values")) & F.col("source_total").eqNullSafe(F.col("loaded_total"))
+    return comparison.where(F.col("column_name").isin(*AMOUNT_COLUMNS) & ~same)
+
+
 def require_valid(report: DataFrame, what: str) -> None:
     """Raise when a validation report has any row, showing a few of them."""
     sample = report.limit(5).collect()

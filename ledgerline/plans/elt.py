@@ -16,6 +16,7 @@ the run before the loans table is touched.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,16 @@ from ledgerline.schema import (
 from ledgerline.sinks.table import replace_loans_table
 from ledgerline.sources.csv_layer import read_csv_layer, write_csv_layer
 from ledgerline.sources.feed import (
+    body_fault,
     bronze_records,
     discover_record_fields,
     required_fields_present,
+    successful_pages,
     unrecovered_urls,
 )
 
+log = logging.getLogger(__name__)
+
 
 def cap_rows(df: DataFrame, n: int | None, order_by=None) -> DataFrame:
     """At most ``n`` rows of ``df``; all of them when ``n`` is None.
@@ -85,6 +90,24 @@ def ingest_bronze(
     return read_csv_layer(pages.sparkSession, path, fields, keep_empty=True)
 
 
+def ingest_changing_feed(pages: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """Land a feed that gains fields and sometimes sends broken pages.
+
+    A successful fetch with a broken body goes to the quarantine folder
+    (Parquet: ``page_id``, ``reason`` and the unchanged ``body``) and never
+    replaces a sound one. Of each URL's sound fetches the latest is landed, with
+    a column for every key that any record carries; keys beyond the statement
+    fields are named in the log. Both folders are replaced.
+    """
+    judged = successful_pages(pages).withColumn("reason", body_fault(F.col("body")))
+    judged.where("reason is not null").select("page_id", "reason", "body").write.mode("overwrite").parquet(quarantine_path)
+    sound = judged.where("reason is null").drop("reason")
+    fields = discover_record_fields(sound, STATEMENT_FIELDS)
+    if new := fields[len(STATEMENT_FIELDS) :]:
+        log.warning("feed records carry new fields: %s", ", ".join(new))
+    return ingest_bronze(sound, bronze_path, fields=fields)
+
+
 def check_required_fields(pages: DataFrame, fields=TEXT_COLUMNS + AMOUNT_COLUMNS) -> None:
     """Fail when no landed record carries one of the fields silver needs."""
     present = required_fields_present(pages, fields)

@@ -24,6 +24,46 @@ OK_STATUS = 200
 PAGE_META = ("page_id", "feed_url", "fetched_at", "http_status")
 
 
+def _wrapped(body: Column) -> Column:
+    """The body as the only value of an array inside an object that ends in a marker."""
+    return F.concat(F.lit('{"r": ['), body, F.lit('], "end": "1"}'))
+
+
+def body_fault(body: Column) -> Column:
+    """Why a body is not one JSON array of objects; NULL when it is.
+
+    ``not_json``: not one JSON value as a whole; ``not_array``: another value;
+    ``not_objects``: an array that also holds something else.
+    """
+    values = F.try_variant_get(F.try_parse_json(_wrapped(body)), "$.r", "array<variant>")
+
+    def fault(page: Column) -> Column:
+        elements = F.try_variant_get(page[0], "$", "array<variant>")
+        other = F.exists(elements, lambda x: x.isNull() | ~F.schema_of_variant(x).startswith("OBJECT"))
+        return (
+            F.when(page.isNull() | (F.size(page) != 1), "not_json")
+            .when(page[0].isNull() | ~F.schema_of_variant(page[0]).startswith("ARRAY"), "not_array")
+            .when(other, "not_objects")
+        )
+
+    return F.transform(F.array(values), fault)[0]
+
+
+def feed_body_failures(pages: DataFrame) -> DataFrame:
+    """Quarantine report of fetches with status 200 whose body is broken.
+
+    One row per such fetch with the ``reason`` and whether a later fetch of
+    the URL with a sound body repaired it (``recovered``). Bodies stay in the
+    scan; only ids, URLs and times are shuffled.
+    """
+    judged = successful_pages(pages).select("page_id", "feed_url", "fetched_at", body_fault(F.col("body")).alias("reason"))
+    sound = judged.where(F.col("reason").isNull()).groupBy("feed_url").agg(F.max("fetched_at").alias("_last"))
+    return judged.where(F.col("reason").isNotNull()).join(sound, "feed_url", "left").select(
+        "page_id", "feed_url", "fetched_at", "reason",
+        F.coalesce(F.col("_last") > F.col("fetched_at"), F.lit(False)).alias("recovered"),
+    )
+
+
 def _whole_array(body: Column, record: T.DataType) -> Column:
     """All records of a body as an array of ``record``, or an error.
 
@@ -31,15 +71,16 @@ def _whole_array(body: Column, record: T.DataType) -> Column:
     the array, a second array, a cut-off body or a value that is no object breaks the
     wrapping object or leaves the marker or a record empty, and fails the job.
     """
-    wrapped = F.concat(F.lit('{"r": '), body, F.lit(', "end": "1"}'))
-    kind = T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField("end", T.StringType())])
-    parsed = F.from_json(wrapped, kind, {"mode": "FAILFAST"})
+    values = T.ArrayType(T.ArrayType(record))
+    kind = T.StructType([T.StructField("r", values), T.StructField("end", T.StringType())])
+    parsed = F.from_json(_wrapped(body), kind, {"mode": "FAILFAST"})
     array = body.rlike(r"^\s*\[")
     error = F.raise_error(F.lit("feed page body is not a JSON array of objects"))
 
     def checked(page: Column) -> Column:
-        whole = array & page["end"].isNotNull() & page["r"].isNotNull()
-        return F.when(whole & ~F.exists(page["r"], lambda r: r.isNull()), page["r"]).otherwise(error)
+        records = page["r"][0]
+        whole = array & page["end"].isNotNull() & (F.size(page["r"]) == 1) & records.isNotNull()
+        return F.when(whole & ~F.exists(records, lambda r: r.isNull()), records).otherwise(error)
 
     # Bound to a lambda variable, the parsed page is checked and returned without a second parse.
     return F.transform(F.array(parsed), checked)[0]
