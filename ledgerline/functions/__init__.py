@@ -8,9 +8,10 @@ from ledgerline.functions.cleaning import (
     parse_amount,
     zero_if_null,
 )
-from ledgerline.functions.money import cents, exact_sum, round_cents
+from ledgerline.functions.money import add_totals, cents, exact_sum, round_cents
 
 __all__ = [
+    "add_totals",
     "clean_literal",
     "clean_text",
     "cents",

@@ -36,11 +36,18 @@ def exact_sum(c) -> Column:
     upper = value.cast(EXACT_MONEY)
     fine = _add(value, -upper, 30)
     rest = F.sum(F.when(F.abs(value) < SMALL_BELOW, fine).otherwise(F.lit(0).cast(SMALL_MONEY)))
+    return _total(F.sum(upper), rest)
+
+
+def _total(upper: Column, rest: Column) -> Column:
     carried = F.floor(rest, F.lit(12))
-    return F.struct(
-        _add(F.sum(upper), carried, 12).alias("upper"),
-        _add(rest, -carried, 30).alias("rest"),
-    )
+    return F.struct(_add(upper, carried, 12).alias("upper"), _add(rest, -carried, 30).alias("rest"))
+
+
+def add_totals(c) -> Column:
+    """Exact sum of a column of exact totals, as ``exact_sum`` of all their values gives it."""
+    total = _col(c)
+    return _total(F.sum(total["upper"]), F.sum(total["rest"]))
 
 
 def cents(c) -> Column:

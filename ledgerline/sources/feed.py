@@ -97,10 +97,14 @@ def body_records(body: Column, fields) -> Column:
     return _whole_array(body, all_string_schema(fields))
 
 
+def body_maps(body: Column) -> Column:
+    """The records of a body as maps from key to text, whatever their keys."""
+    return _whole_array(body, T.MapType(T.StringType(), T.StringType()))
+
+
 def _record_maps(pages: DataFrame) -> DataFrame:
     """Every record of the fetches that count, as a map from key to text."""
-    records = _whole_array(F.col("body"), T.MapType(T.StringType(), T.StringType()))
-    return latest_successful_pages(pages).select(F.explode(records).alias("m"))
+    return latest_successful_pages(pages).select(F.explode(body_maps(F.col("body"))).alias("m"))
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
@@ -121,24 +125,23 @@ def _newest_attempt(meta: DataFrame, *fields: str) -> DataFrame:
     return picked.select("feed_url", *[F.col(f"_newest.{f}").alias(f) for f in fields])
 
 
-def superseded_page_ids(pages: DataFrame) -> DataFrame:
-    """Ids of successful fetches that a later successful fetch of the URL replaces.
+def replaced_page_ids(fetches: DataFrame) -> DataFrame:
+    """Ids of successful fetches that a later one of the same URL replaces.
 
-    Works on the small metadata columns only: the newest fetch per URL is an
-    aggregate, and the other fetches are found with an anti join of
-    metadata. The result is usually tiny (only re-fetched URLs), so adaptive
-    execution can broadcast it when it is joined back to the bodies; when it
-    is not small the join stays a shuffle join.
+    Works on ``page_id``, ``feed_url`` and ``fetched_at`` only: the newest fetch per
+    URL is an aggregate, and the other fetches are found with an anti join. The
+    result is usually tiny (only re-fetched URLs), so adaptive execution can
+    broadcast it when it is joined back to the bodies; when it is not small the
+    join stays a shuffle join.
     """
-    meta = successful_pages(pages).select(*PAGE_META)
-    newest = _newest_attempt(meta, "page_id")
-    return meta.select("page_id").join(newest.select("page_id"), "page_id", "left_anti")
+    newest = _newest_attempt(fetches, "page_id")
+    return fetches.select("page_id").join(newest.select("page_id"), "page_id", "left_anti")
 
 
 def latest_successful_pages(pages: DataFrame) -> DataFrame:
     """Per feed URL, the successful fetch with the latest ``fetched_at``."""
     ok = successful_pages(pages)
-    return ok.join(superseded_page_ids(pages), "page_id", "left_anti")
+    return ok.join(replaced_page_ids(ok.select("page_id", "feed_url", "fetched_at")), "page_id", "left_anti")
 
 
 def page_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
@@ -179,7 +182,12 @@ def discover_record_fields(pages: DataFrame, known=FEED_RECORD_FIELDS) -> tuple[
     set of distinct keys, which is bounded by the feed's vocabulary, not by
     its size.
     """
-    keys = _record_maps(pages).select(F.explode(F.map_keys("m")).alias("k")).distinct()
+    return all_fields(_record_maps(pages), known)
+
+
+def all_fields(records: DataFrame, known) -> tuple[str, ...]:
+    """``known`` followed by any other keys of ``records``, a single column of maps."""
+    keys = records.select(F.explode(F.map_keys(records.columns[0])).alias("k")).distinct()
     found = sorted(r["k"] for r in keys.collect())
     return tuple(known) + tuple(k for k in found if k not in set(known))
 

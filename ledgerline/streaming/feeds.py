@@ -1,289 +1,192 @@
 """Streaming jobs over arriving feed pages: layers and running reports.
 
-Each job has a ``start_*`` function that builds the query from a landing
-folder and starts it on a work folder, and a ``read_*`` function that turns
-what the work folder holds into the job's result. The result after the
-stream has taken in every page equals the batch job over the same pages:
-
-* bronze / silver: the layer built from the newest successful fetch of
-  each URL; a newer fetch replaces the URL's earlier rows;
-* running totals: sums of ``sign`` times the measure per group, in exact
-  decimal arithmetic, so retracting a replaced page leaves no float residue;
-* distinct active loans: a second hop keyed by (country, loan) turns the
-  first hop's signed rows into +1 / -1 steps of each country's count.
-
-Start functions take ``max_files_per_trigger`` to bound micro-batches and
-``processing_time`` for a continuously running query (without it, the query
-takes what is available and stops).
+Each job has a ``start_*`` function that follows a landing folder and keeps what it
+needs of every page in a work folder, and a ``read_*`` function that turns this into the
+job's result, also while the stream runs. After all pages the result equals that of the
+batch job over the same pages.
+
+Pages are parsed, cleaned and reduced by built-in expressions: reports keep a few totals
+per page, not its records. Start functions take ``max_files_per_trigger`` to bound
+micro-batches and ``processing_time`` for a continuously running query (without it, the
+query takes what is available and stops).
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerline.functions import clean_text, exact_sum
+from ledgerline.functions import add_totals, clean_text, exact_sum, is_valid_amount
 from ledgerline.operators import reports
-from ledgerline.operators.silver import build_silver, raw_debt_remaining
-from ledgerline.schema import (
-    AMOUNT_COLUMNS,
-    FEED_RECORD_FIELDS,
-    PAID_STATUS,
-    SILVER_COLUMNS,
-    TEXT_COLUMNS,
-    TOP_K,
-)
-from ledgerline.streaming.newest_page import current_rows, newest_fetch_changes, page_record_stream
-from ledgerline.streaming.sinks import (
-    read_changes,
-    read_snapshot,
-    start_changes,
-    start_snapshot,
-)
+from ledgerline.operators.bronze_reports import PERIOD_FORMAT
+from ledgerline.operators.silver import build_silver, statement_measures
+from ledgerline.schema import AMOUNT_COLUMNS, FEED_RECORD_FIELDS, PAID_STATUS, SILVER_COLUMNS, TEXT_COLUMNS, TOP_K
+from ledgerline.sources.feed import all_fields, body_fault, body_maps, body_records, successful_pages
+from ledgerline.streaming.sinks import FETCH, read_current, start_keeping
 from ledgerline.streaming.source import read_page_stream
 
-# The per-group functions below run in Python workers; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+PAGE = (*FETCH, "fault")
+DEBT_AMOUNTS = ("original_principal_amount", "repaid_to_ibrd", "repaid_3rd_party")
 
 
-def _records(spark, landing_dir, max_files_per_trigger):
-    return page_record_stream(read_page_stream(spark, landing_dir, max_files_per_trigger))
+def page_records(pages: DataFrame, fields=None) -> DataFrame:
+    """One row per record of every successful fetch; one with ``rows`` 0 for other pages.
 
-
-# Bronze and silver layers.
+    Columns: those of ``PAGE``, ``rows``, ``place`` in the page and one text column per
+    field, or without ``fields`` the whole ``record`` as a map.
+    """
+    judged = successful_pages(pages).select(*FETCH, "body", body_fault(F.col("body")).alias("fault"))
+    found = body_records(F.col("body"), fields) if fields else body_maps(F.col("body"))
+    records = F.posexplode_outer(F.when(F.col("fault").isNull(), found)).alias("place", "record")
+    values = [F.col("record")[f].alias(f) for f in fields] if fields else ["record"]
+    return judged.select(*PAGE, records).select(*PAGE, F.col("place").isNotNull().cast("long").alias("rows"), "place", *values)
+
+
+def _sound_amounts(records: DataFrame, amounts) -> DataFrame:
+    """Bad amounts as NULL, and the fault of their rows."""
+    bad = reduce(lambda a, b: a | b, [~is_valid_amount(c) for c in amounts])
+    return records.withColumns(
+        {"fault": F.when(bad, "bad amount").otherwise(F.col("fault"))}
+        | {c: F.when(is_valid_amount(c), F.col(c)) for c in amounts}
+    )
 
 
-def bronze_changes(records: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
-    """Signed bronze changes: records of counting fetches, and replaced page ids."""
-    return newest_fetch_changes(records, {f: F.col(f) for f in fields}, remember=False)
+def _start(
+    spark: SparkSession, landing_dir: str, work_dir: str, kept: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None, processing_time: str | None = None,
+) -> StreamingQuery:
+    return start_keeping(read_page_stream(spark, landing_dir, max_files_per_trigger), kept, work_dir, processing_time)
 
 
-def start_bronze(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Land arriving pages into the bronze layer held in ``work_dir``."""
-    changes = bronze_changes(_records(spark, landing_dir, max_files_per_trigger))
-    return start_changes(changes, work_dir, processing_time)
+def start_bronze(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Land the records of arriving pages unchanged, with every key they carry."""
+    return _start(spark, landing_dir, work_dir, page_records, **trigger)
 
 
-def read_bronze(spark: SparkSession, work_dir: str, fields=FEED_RECORD_FIELDS) -> DataFrame:
-    """Current bronze rows: every field as text, replaced fetches left out."""
-    return current_rows(read_changes(spark, work_dir)).select(*fields)
+def read_bronze(spark: SparkSession, work_dir: str, fields=None) -> DataFrame:
+    """Current bronze rows, every field as text; by default all fields that occur."""
+    records = read_current(spark, work_dir).select("record")
+    fields = fields or all_fields(records, FEED_RECORD_FIELDS)
+    return records.select(*[F.col("record")[f].alias(f) for f in fields])
 
 
-def silver_changes(records: DataFrame) -> DataFrame:
-    """Signed silver changes, built in the JVM from the newest fetches' records."""
-    needed = TEXT_COLUMNS + AMOUNT_COLUMNS
-    changes = newest_fetch_changes(records, {f: F.col(f) for f in needed}, remember=False)
-    return build_silver(changes, keep=("page_id", "sign"))
+def _silver(pages: DataFrame) -> DataFrame:
+    records = page_records(pages, TEXT_COLUMNS + AMOUNT_COLUMNS)
+    return build_silver(_sound_amounts(records, AMOUNT_COLUMNS), keep=(*PAGE, "rows"))
 
 
-def start_silver(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Turn arriving pages into silver rows held in ``work_dir``."""
-    changes = silver_changes(_records(spark, landing_dir, max_files_per_trigger))
-    return start_changes(changes, work_dir, processing_time)
+def start_silver(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Turn arriving pages into silver rows."""
+    return _start(spark, landing_dir, work_dir, _silver, **trigger)
 
 
 def read_silver(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current silver rows, one per current bronze row."""
-    return current_rows(read_changes(spark, work_dir)).select(*SILVER_COLUMNS)
+    return read_current(spark, work_dir).select(*SILVER_COLUMNS)
 
 
-# Running totals.
+def _debts(keys) -> Callable[[DataFrame], DataFrame]:
+    def kept(pages: DataFrame) -> DataFrame:
+        records = _sound_amounts(page_records(pages, (*keys, *DEBT_AMOUNTS)), DEBT_AMOUNTS)
+        debts = statement_measures(records, keys, keep=(*PAGE, "rows"))
+        return debts.groupBy(*PAGE, *keys).agg(F.sum("rows").alias("rows"), exact_sum("debt_remaining").alias("total"))
 
+    return kept
 
-def _signed_rows(records: DataFrame, text_columns) -> DataFrame:
-    """Signed (cleaned keys, exact debt) rows of the fetches that count."""
-    payload = {c: clean_text(c) for c in text_columns}
-    payload["debt"] = raw_debt_remaining()
-    changes = newest_fetch_changes(records, payload, remember=True)
-    return changes.select(*text_columns, "sign", (F.col("debt").cast("double") * F.col("sign")).alias("signed_debt"))
 
+def _running_debt(spark: SparkSession, work_dir: str, keys) -> DataFrame:
+    return read_current(spark, work_dir).groupBy(*keys).agg(add_totals("total").alias("_total"))
 
-def running_debt(records: DataFrame, keys) -> DataFrame:
-    """Per group, the exact debt total ``_total`` and the row count ``rows``."""
-    signed = _signed_rows(records, keys)
-    return signed.groupBy(*keys).agg(
-        exact_sum("signed_debt").alias("_total"),
-        F.sum("sign").cast("long").alias("rows"),
-    )
 
-
-def start_debt_by_region(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep the running remaining debt per region in ``work_dir``."""
-    totals = running_debt(_records(spark, landing_dir, max_files_per_trigger), ["region"])
-    return start_snapshot(totals, work_dir, processing_time)
+def start_debt_by_region(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Keep the remaining debt per region of every page."""
+    return _start(spark, landing_dir, work_dir, _debts(["region"]), **trigger)
 
 
 def read_debt_by_region(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Debt per region, rounded to cents, largest first, as the batch report."""
-    totals = read_snapshot(spark, work_dir).where(F.col("rows") > 0)
-    return reports.ordered_totals(totals, ["region"])
+    """Debt per region, rounded to cents, largest first."""
+    return reports.ordered_totals(_running_debt(spark, work_dir, ["region"]), ["region"])
 
 
-def start_top_debtor_per_region(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep the running debt per (region, country) in ``work_dir``."""
-    totals = running_debt(_records(spark, landing_dir, max_files_per_trigger), ["region", "country"])
-    return start_snapshot(totals, work_dir, processing_time)
+def start_top_debtor_per_region(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Keep the remaining debt per region and country of every page."""
+    return _start(spark, landing_dir, work_dir, _debts(["region", "country"]), **trigger)
 
 
 def read_top_debtor_per_region(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The top debtor country or tied countries per region, as the batch report."""
-    totals = read_snapshot(spark, work_dir).where(F.col("rows") > 0)
-    return reports.top_debtors(totals.select("region", "country", "_total"))
+    """The country or tied countries with the most debt in each region."""
+    return reports.top_debtors(_running_debt(spark, work_dir, ["region", "country"]))
+
+
+def start_row_counts(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Keep the number of records per cleaned region of every page."""
+
+    def kept(pages: DataFrame) -> DataFrame:
+        records = page_records(pages, ("region",)).withColumn("region", clean_text("region"))
+        return records.groupBy(*PAGE, "region").agg(F.sum("rows").alias("rows"))
+
+    return _start(spark, landing_dir, work_dir, kept, **trigger)
+
 
+def read_row_count(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row, ``row_count``: the number of current bronze rows."""
+    return read_current(spark, work_dir).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
 
-def running_row_count(records: DataFrame) -> DataFrame:
-    """One row: the number of records of the fetches that count."""
-    changes = newest_fetch_changes(records, {"record": F.lit("1")}, remember=True)
-    return changes.agg(F.sum("sign").cast("long").alias("row_count"))
 
+def read_rows_by_region(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Number of current silver rows per region; NULL is a region of its own."""
+    return read_current(spark, work_dir).groupBy("region").agg(F.sum("rows").alias("row_count"))
 
-def start_bronze_row_count(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
+
+def start_active_loans_by_country(
+    spark: SparkSession, landing_dir: str, work_dir: str, paid_status: str = PAID_STATUS, **trigger
 ) -> StreamingQuery:
-    """Keep the running count of landed records in ``work_dir``."""
-    counts = running_row_count(_records(spark, landing_dir, max_files_per_trigger))
-    return start_snapshot(counts, work_dir, processing_time)
+    """Keep the distinct active loans per country of every page."""
 
+    def kept(pages: DataFrame) -> DataFrame:
+        texts = ("country", "loan_number", "loan_status")
+        records = _sound_amounts(page_records(pages, (*texts, *DEBT_AMOUNTS)), DEBT_AMOUNTS)
+        rows = statement_measures(records, texts, keep=(*PAGE, "rows"))
+        active = F.coalesce(reports.is_active(paid_status), F.lit(False))
+        loans = [F.when(active, F.col(c)).alias(c) for c in ("country", "loan_number")]
+        rows = rows.select(*PAGE, F.when(active, F.col("rows")).otherwise(0).alias("rows"), *loans)
+        return rows.groupBy(*PAGE, "country", "loan_number").agg(F.sum("rows").alias("rows"))
 
-def read_bronze_row_count(spark: SparkSession, work_dir: str) -> DataFrame:
-    """One row, ``row_count``, equal to the batch bronze row count."""
-    return read_snapshot(spark, work_dir).select("row_count")
+    return _start(spark, landing_dir, work_dir, kept, **trigger)
 
 
-# Distinct active loans per country: two hops.
+def read_active_loans_by_country(spark: SparkSession, work_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` countries with the most distinct active loans."""
+    return reports.top_counts(reports.distinct_loans(read_current(spark, work_dir), ["country"]), k)
 
-LOAN_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType(), False),
-        T.StructField("sign", T.IntegerType(), False),
-        T.StructField("country", T.StringType(), True),
-        T.StructField("loan_number", T.StringType(), True),
-    ]
-)
 
+LOAN_COLUMNS = tuple(c for c in SILVER_COLUMNS if c != "loan_number")
 
-def active_loan_changes(records: DataFrame, paid_status: str = PAID_STATUS) -> DataFrame:
-    """Hop one: signed (country, loan_number) rows of active records that count.
 
-    Rows that are not active are kept only as page markers, so a newer fetch
-    without active rows still retracts the older fetch's rows. Active rows
-    without a loan number stay: they make their country appear with a count
-    of 0, as in the batch report.
-    """
-    measured = records.select(
-        "feed_url",
-        "page_id",
-        "fetched_us",
-        "is_record",
-        *[clean_text(c).alias(c) for c in ("country", "loan_number", "loan_status")],
-        raw_debt_remaining().alias("debt_remaining"),
-    )
-    counted = measured.withColumn(
-        "is_record", F.col("is_record") & F.coalesce(reports.is_active(paid_status), F.lit(False))
-    )
-    payload = {"country": F.col("country"), "loan_number": F.col("loan_number")}
-    return newest_fetch_changes(counted, payload, remember=True)
-
-
-def _loan_count_step(key, batches, state):
-    delta = sum(int(b["sign"].sum()) for b in batches)
-    before = int(state.get[0]) if state.exists else 0
-    after = before + delta
-    if after == 0:
-        state.remove()
-    else:
-        state.update((after,))
-    step = int(after > 0) - int(before > 0) if key[1] is not None else 0
-    if step or delta:
-        yield pd.DataFrame(
-            {
-                "country": [key[0]],
-                "step": pd.Series([step], dtype="int64"),
-                "rows": pd.Series([delta], dtype="int64"),
-            }
-        )
-
-
-def distinct_loan_counts(loan_changes: DataFrame) -> DataFrame:
-    """Hop two: per country, distinct loans with a counting row, and its rows.
-
-    Keyed by (country, loan_number), each loan's state is its number of
-    counting rows; a loan steps its country's count up when that number
-    leaves 0 and down when it returns to 0. A NULL loan number never counts
-    as a loan but its rows do count towards ``rows``.
-    """
-    steps = loan_changes.groupBy("country", "loan_number").applyInPandasWithState(
-        _loan_count_step,
-        "country string, step long, rows long",
-        "rows long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return steps.groupBy("country").agg(
-        F.sum("step").cast("long").alias("count_of_loans"), F.sum("rows").cast("long").alias("rows")
-    )
+def start_current_loans(spark: SparkSession, landing_dir: str, work_dir: str, **trigger) -> StreamingQuery:
+    """Keep each loan's latest statement of every page."""
 
+    def kept(pages: DataFrame) -> DataFrame:
+        fields = ("end_of_period", *TEXT_COLUMNS, *AMOUNT_COLUMNS)
+        records = _sound_amounts(page_records(pages, fields), AMOUNT_COLUMNS)
+        rows = build_silver(records, keep=(*PAGE, "place", "end_of_period"))
+        period = F.to_date(F.try_to_timestamp("end_of_period", F.lit(PERIOD_FORMAT)))
+        latest = F.max(F.struct(period.alias("end_of_period"), "place", *LOAN_COLUMNS)).alias("latest")
+        return rows.groupBy(*PAGE, "loan_number").agg(F.count("loan_number").alias("rows"), latest)
 
-def start_active_loans_by_country(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
-    paid_status: str = PAID_STATUS,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both hops; the second reads the first one's change files.
-
-    With available-now triggers, await the first before the second so the
-    second sees everything the first wrote.
-    """
-    first_dir, second_dir = f"{work_dir.rstrip('/')}/loans", f"{work_dir.rstrip('/')}/counts"
-    changes = active_loan_changes(_records(spark, landing_dir, max_files_per_trigger), paid_status)
-    first = start_changes(changes, first_dir, processing_time)
-    if not processing_time:
-        first.awaitTermination()
-    stream = spark.readStream.schema(LOAN_CHANGE_SCHEMA).parquet(f"{first_dir}/changes")
-    second = start_snapshot(distinct_loan_counts(stream), second_dir, processing_time)
-    return first, second
+    return _start(spark, landing_dir, work_dir, kept, **trigger)
 
 
-def read_active_loans_by_country(spark: SparkSession, work_dir: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` countries with the most distinct active loans, as the batch report."""
-    counts = read_snapshot(spark, f"{work_dir.rstrip('/')}/counts").where(F.col("rows") > 0)
-    return reports.top_counts(counts.select("country", "count_of_loans"), k)
+def read_current_loans(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per loan, from its latest statement.
+
+    A missing period counts as the oldest. Of equal periods the one fetched last
+    holds, then the larger page id and the later place in the page.
+    """
+    order = F.struct("latest.end_of_period", "fetched_at", "page_id", "latest")
+    loans = read_current(spark, work_dir).groupBy("loan_number").agg(F.max(order)["latest"].alias("latest"))
+    return loans.select("loan_number", "latest.end_of_period", *[f"latest.{c}" for c in LOAN_COLUMNS])

@@ -12,7 +12,8 @@ from ledgerline.sources.feed import (
     feed_page_failures,
     parse_feed_pages,
     required_fields_present,
-    superseded_page_ids,
+    replaced_page_ids,
+    successful_pages,
     unrecovered_urls,
 )
 from ledgerline.streaming.source import FEED_PAGE_SCHEMA
@@ -43,7 +44,7 @@ def pages(spark):
 
 
 def test_superseded(pages):
-    assert sorted(r[0] for r in superseded_page_ids(pages).collect()) == [5, 7]
+    assert sorted(r[0] for r in replaced_page_ids(successful_pages(pages)).collect()) == [5, 7]
 
 
 def test_unrecovered(pages):

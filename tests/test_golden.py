@@ -93,14 +93,12 @@ def test_rerun_gives_same_table(spark, pages, tmp_path):
         (feeds.start_debt_by_region, feeds.read_debt_by_region, DEBT_BY_REGION),
         (feeds.start_top_debtor_per_region, feeds.read_top_debtor_per_region, TOP_DEBTOR),
         (feeds.start_active_loans_by_country, feeds.read_active_loans_by_country, ACTIVE_LOANS),
-        (feeds.start_bronze_row_count, feeds.read_bronze_row_count, [(ROW_COUNT,)]),
+        (feeds.start_row_counts, feeds.read_row_count, [(ROW_COUNT,)]),
     ],
 )
 def test_streams(spark, pages, tmp_path, start, read, expected):
     pages.write.parquet(f"{tmp_path}/landing")
-    started = start(spark, f"{tmp_path}/landing", f"{tmp_path}/work")
-    for query in started if isinstance(started, tuple) else (started,):
-        run_to_end(query)
+    run_to_end(start(spark, f"{tmp_path}/landing", f"{tmp_path}/work"))
     assert tuples(read(spark, f"{tmp_path}/work")) == expected
 
 
