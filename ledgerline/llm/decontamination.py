@@ -174,16 +174,16 @@ def benchmark_matches(
 
     ``matches`` is an array of (item_id, common, cosine), empty for clean documents;
     a column of this name is replaced, all others stay. ``common`` is the share of
-    the item's words found in order. NULL and empty texts match nothing, items
+    the item's words found in order, without regard to case. NULL and empty texts match nothing, items
     without words are never found, and repeated items are each reported. Without
     documents there are no rows. The benchmark is read to the driver and searched
     for in blocks of ``ITEM_BLOCK`` items.
     """
     docs = docs.drop("matches")
-    text = F.col(f"`{text_col}`")
+    text = F.lower(F.col(f"`{text_col}`"))
     kind = benchmark.schema[item_col].dataType.simpleString()
     space = fit_latent_space(docs, text)
-    items = benchmark.select(item_col, "text").where(F.col("text").isNotNull()).orderBy(item_col, "text").toPandas()
+    items = benchmark.select(item_col, F.lower("text").alias("text")).where(F.col("text").isNotNull()).orderBy(item_col, "text").toPandas()
     schema = f"array<struct<item_id:{kind},common:double,cosine:double>>"
 
     def search(block) -> Column:
