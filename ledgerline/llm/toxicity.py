@@ -19,7 +19,8 @@ from ledgerline.llm.texts import SPACES, text_blocks
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 17
-STRETCH = 8
+#: Words scored together.
+STRETCH = 4
 SPACE = 32
 NONE = 1 << BUCKET_BITS  # the bucket, always of weight zero, of n-grams that span words
 
@@ -83,7 +84,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.where(np.isinf(odds), min(self.bias, 0.0), odds), -30, 30)))
 
 
-def train_toxicity(texts: list[bytes], labels: np.ndarray, *, dim: int = 8, rounds: int = 12, seed: int = 0) -> ToxicityModel:
+def train_toxicity(texts: list[bytes], labels: np.ndarray, *, dim: int = 8, rounds: int = 30, seed: int = 0) -> ToxicityModel:
     """Fit embeddings and softmax together by Adagrad.
 
     First on random stretches of every text, then on the stretch of each text that
