@@ -50,12 +50,19 @@ def page_urls(spark: SparkSession, base_url: str, total_records: int, page_size:
 
 
 def _fetch_once(url: str, timeout_s: float):
+    """Status, content type and text of one response.
+
+    A good page is read in its declared character set, UTF-8 by default, and bytes that
+    aren't valid in it fail the fetch. Error pages are kept for reports only.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout_s) as resp:
             status = resp.status if resp.status is not None else 200
-            return status, resp.headers.get_content_type(), resp.read()
+            errors = "strict" if status == 200 else "replace"
+            body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", errors)
+            return status, resp.headers.get_content_type(), body
     except urllib.error.HTTPError as err:
-        return err.code, err.headers.get_content_type() if err.headers else None, err.read()
+        return err.code, err.headers.get_content_type() if err.headers else None, err.read().decode("utf-8", "replace")
 
 
 def _fetch_with_retries(url: str, timeout_s: float, attempts: int, backoff_s: float, fail_on_error: bool):
@@ -67,24 +74,24 @@ def _fetch_with_retries(url: str, timeout_s: float, attempts: int, backoff_s: fl
         if status == 200 or status not in RETRY_STATUSES or attempt == attempts - 1:
             break
         if not fail_on_error:
-            rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
+            rows.append((url, fetched_at, status, ctype, body))
         time.sleep(backoff_s * (2**attempt))
     if status != 200 and fail_on_error:
         raise RuntimeError(f"HTTP {status} fetching {url}")
-    rows.append((url, fetched_at, status, ctype, body.decode("utf-8", "replace")))
+    rows.append((url, fetched_at, status, ctype, body))
     return rows
 
 
 def _fetcher(timeout_s: float, attempts: int, backoff_s: float, fail_on_error: bool):
     def fetch(batches):
         for urls in batches:
-            rows = []
+            # One page at a time, so a task never holds more than one URL's bodies.
             for url in urls["feed_url"]:
-                rows.extend(_fetch_with_retries(url, timeout_s, attempts, backoff_s, fail_on_error))
-            out = pd.DataFrame(rows, columns=["feed_url", "fetched_at", "http_status", "content_type", "body"])
-            # Times carry their UTC zone, so the session's time zone cannot shift them.
-            out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
-            yield out
+                rows = _fetch_with_retries(url, timeout_s, attempts, backoff_s, fail_on_error)
+                out = pd.DataFrame(rows, columns=["feed_url", "fetched_at", "http_status", "content_type", "body"])
+                # Times carry their UTC zone, so the session's time zone cannot shift them.
+                out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
+                yield out
 
     return fetch
 

@@ -6,13 +6,18 @@ No server is started: the pages are made-up JSON files read through
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.error
+import urllib.request
+from email.message import Message
 
+import pandas as pd
 import pytest
 
 from ledgerline.sources.feed import bronze_records
-from ledgerline.sources.http import fetch_pages, land_pages, page_urls
+from ledgerline.sources.http import _fetcher, fetch_pages, land_pages, page_urls
 from ledgerline.streaming.source import FEED_PAGE_SCHEMA
 
 
@@ -68,3 +73,58 @@ def test_data_source_fetches_each_url(spark, scratch_dir):
     assert {r["http_status"] for r in rows} == {200}
     got = sorted(r["loan_number"] for r in bronze_records(landed).collect())
     assert got == ["LN0", "LN1", "LN2"]
+
+
+URL = "https://feed.test/loans.json"
+
+
+@pytest.fixture
+def responses(monkeypatch):
+    """Made-up responses, (status, content type, body), that stand in for the feed in this process."""
+    waiting = []
+
+    def urlopen(url, timeout):
+        status, kind, body = waiting.pop(0)
+        headers = Message()
+        headers["Content-Type"] = kind
+        if status != 200:
+            raise urllib.error.HTTPError(url, status, "made up", headers, io.BytesIO(body))
+        return urllib.request.addinfourl(io.BytesIO(body), headers, url, status)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    return waiting
+
+
+def fetched(urls=1, fail_on_error=True):
+    return list(_fetcher(1.0, 3, 0.0, fail_on_error)(iter([pd.DataFrame({"feed_url": [URL] * urls})])))
+
+
+def test_throttled_and_broken_answers_are_tried_again(responses):
+    responses += [(429, "text/html", b"slow down"), (500, "text/html", b"\xff"), (200, "application/json", b"[]")]
+    (page,) = fetched()
+    assert page[["http_status", "content_type", "body"]].values.tolist() == [[200, "application/json", "[]"]]
+
+
+def test_failed_attempts_are_kept_for_reports(responses):
+    responses += [(429, "text/html", b"slow down"), (500, "text/html", b"oops"), (503, "text/html", b"gone")]
+    (page,) = fetched(fail_on_error=False)
+    assert page["http_status"].tolist() == [429, 500, 503]
+
+
+@pytest.mark.parametrize("status, tries", [(404, 1), (429, 3), (500, 3)])
+def test_lasting_errors_fail_the_fetch(responses, status, tries):
+    responses += [(status, "text/html", b"no")] * 5
+    with pytest.raises(RuntimeError, match=str(status)):
+        fetched()
+    assert len(responses) == 5 - tries
+
+
+def test_pages_are_read_in_their_character_set_and_returned_one_by_one(responses):
+    responses += [(200, "application/json; charset=latin-1", b'["\xe9"]'), (200, "application/json", '["é"]'.encode())]
+    assert [p["body"].tolist() for p in fetched(urls=2)] == [['["é"]'], ['["é"]']]
+
+
+def test_undecodable_pages_fail_the_fetch(responses):
+    responses += [(200, "application/json", b'["\xe9"]')]
+    with pytest.raises(UnicodeDecodeError):
+        fetched()
