@@ -90,7 +90,8 @@ def close_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         root, rest = rest[0], rest[1:]
         todo = [root]
         while todo and len(rest):
-            near = np.bitwise_count(rest ^ todo.pop()) <= max_bits
+            apart = (rest ^ todo.pop()).view(np.uint64)  # signed numbers would be counted by their absolute value
+            near = np.bitwise_count(apart) <= max_bits
             if near.any():
                 found = rest[near]
                 todo += list(found)

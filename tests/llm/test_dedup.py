@@ -4,13 +4,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from ledgerline.llm.lines import drop_frequent_lines
 from ledgerline.llm.passage_dedup import remove_repeats
-from ledgerline.llm.simhash import drop_near_duplicates, fingerprint_hex, near_duplicates
+from ledgerline.llm.simhash import close_links, drop_near_duplicates, fingerprint_hex, near_duplicates
 
 SCHEMA = "doc_id long, text string, fingerprint string, n_lines int"
 
@@ -57,6 +58,12 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_links_count_the_highest_bit():
+    low = -(1 << 63) + 1  # differs from zero in bits 63 and 0
+    assert close_links(np.array([0, low], np.int64), 2) == [(0, low)]
+    assert close_links(np.array([0, low], np.int64), 1) == []
+
+
 def test_repeated_and_null_ids_keep_one_row(spark):
     odd = [(1, "same text here now", "", 0)] * 3 + [(None, "same text here now", "", 0), (None, None, None, None), (None, "", None, None)]
     kept = drop_near_duplicates(spark.createDataFrame(odd, SCHEMA)).collect()
