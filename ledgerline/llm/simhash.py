@@ -131,18 +131,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select(F.explode(linked).alias("l")).select("l.node", "l.low").distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 4, max_bits: int = 4
-) -> DataFrame:
-    """The near-duplicate group of every document.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``root``, the smallest fingerprint of the group.
 
-    Returns one row per document: ``doc_id``, ``text_hash`` (64-bit hash of the
-    text, which tells rows of one id apart), ``fingerprint`` (long) and
-    ``component_id``, the smallest id that links reach, the document's own
-    included. Documents with equal fingerprints are always linked, so empty and
-    NULL texts form one group. A NULL id is never the smallest unless the group
-    has no other. Repeated rows each give a row. Other columns are not read. An
-    empty table gives no rows.
+    Only ``root`` is unique to a group: ids may be NULL or repeated.
     """
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -155,8 +147,24 @@ def near_duplicates(
         "fingerprint", "first", F.coalesce("low", "fingerprint").alias("root")
     )
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(lowest, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    groups = placed.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return rows.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """The near-duplicate group of every document.
+
+    Returns one row per document: ``doc_id``, ``text_hash`` (64-bit hash of the
+    text, which tells rows of one id apart), ``fingerprint`` (long) and
+    ``component_id``, the smallest id that links reach, the document's own
+    included. Documents with equal fingerprints are always linked, so empty and
+    NULL texts form one group. A NULL id is never the smallest unless the group
+    has no other. Repeated rows each give a row. Other columns are not read. An
+    empty table gives no rows.
+    """
+    return _grouped(docs, id_col, text_col, shingle, max_bits).drop("root")
 
 
 def drop_near_duplicates(
@@ -168,11 +176,11 @@ def drop_near_duplicates(
     the smallest text hash, and of identical rows one. A NULL id counts as the
     largest.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle=shingle, max_bits=max_bits)
-    groups = groups.groupBy("component_id", "doc_id", "text_hash").agg(F.count("*").alias("n")).checkpoint()
+    groups = _grouped(docs, id_col, text_col, shingle, max_bits)
+    groups = groups.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("n")).checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("z"), "doc_id", "text_hash")
-    keep = groups.groupBy("component_id").agg(F.min(order).alias("k")).select("component_id", "k.doc_id", "k.text_hash", F.lit(True).alias("first"))
-    same_group = [groups[c].eqNullSafe(keep[c]) for c in ("component_id", "doc_id", "text_hash")]
+    keep = groups.groupBy("root").agg(F.min(order).alias("k")).select("root", "k.doc_id", "k.text_hash", F.lit(True).alias("first"))
+    same_group = [groups[c].eqNullSafe(keep[c]) for c in ("root", "doc_id", "text_hash")]
     judged = groups.join(keep, same_group, "left").select(groups.doc_id, groups.text_hash, "n", F.col("first").isNotNull().alias("first"))
     gone, repeated = judged.where("not first or n > 1"), judged.where("first and n > 1")
 

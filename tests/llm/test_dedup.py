@@ -71,6 +71,14 @@ def test_repeated_and_null_ids_keep_one_row(spark):
     assert len(kept) == 2
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(3)
+    texts = [words(rng, 50) for _ in range(6)]
+    odd = [(i, t, "", 0) for i, t in zip([None, None, None, 7, 7, 8], texts)]
+    kept = drop_near_duplicates(spark.createDataFrame(odd + odd[:4], SCHEMA)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_passages_equal_brute_force(spark, rows):
     seen, expected = set(), {}
     for i, t, *_ in rows:
