@@ -140,7 +140,8 @@ class Benchmark:
                 text, words = int(owner[u]), self.words[item]
                 start = int(offsets[text]) + (u - int(first[text])) * UNIT
                 near = hashes[max(int(offsets[text]), start - len(words)) : min(int(offsets[text + 1]), start + 2 * UNIT + len(words))].tolist()
-                if len(set(words) & set(near)) < self.min_common * len(set(words)):
+                there = set(near)
+                if sum(w in there for w in words) / len(words) < self.min_common:
                     continue
                 share = common_subsequence(words, near) / len(words)
                 answer = words[-max(1, len(words) // 5) :]
