@@ -5,6 +5,11 @@ reduced to latent semantic vectors by a randomised singular value decomposition
 products are summed on the cluster. Passages whose vectors lie close to a benchmark
 item's are candidates. A candidate counts when the longest common subsequence of words
 covers most of the item, and its closing words, where an answer stands, are there too.
+
+Vectors of fixed passages say little about items much shorter or longer, so items are
+also looked up by their words. A copy lacks at most a known number of the item's words;
+of that number plus ``n`` of its rarest words, at least ``n`` are therefore in it. Every
+place that holds so many is a candidate, whatever the item's length.
 """
 
 from __future__ import annotations
@@ -67,8 +72,8 @@ def _summed(docs: DataFrame, text: Column, product, size: int) -> np.ndarray:
     return found["value"].to_numpy().reshape(TERMS, -1) if len(found) else np.zeros((TERMS, 1))
 
 
-def fit_latent_space(docs: DataFrame, text: Column, *, dim: int = 96, size: int = 32, seed: int = 0) -> np.ndarray:
-    """Weights (terms x dimensions) that turn term counts into latent vectors.
+def fit_latent_space(docs: DataFrame, text: Column, *, dim: int = 96, size: int = 32, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (terms x dimensions) that turn term counts into latent vectors, and each term's rarity.
 
     Two passes over all documents: passages that hold each term, and the product of
     the TF-IDF matrix with its transpose and a random matrix. Only these sums, of a
@@ -84,13 +89,13 @@ def fit_latent_space(docs: DataFrame, text: Column, *, dim: int = 96, size: int
 
     sketch = _summed(docs, text, product, size)
     if sketch.shape[1] == 1:
-        return draw[:, :dim] * idf[:, None]
+        return draw[:, :dim] * idf[:, None], idf
     inner = draw.T.astype(np.float64) @ sketch
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     good = values > values[-1] * 1e-9
     left, sigma, _ = np.linalg.svd(sketch @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
     dim = min(dim, int((sigma > sigma[0] * 1e-6).sum()))
-    return (idf[:, None] * left[:, :dim] / sigma[:dim]).astype(np.float32)
+    return (idf[:, None] * left[:, :dim] / sigma[:dim]).astype(np.float32), idf
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -106,17 +111,72 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+@dataclass
+class RareWords:
+    """The rarest words of every item, sorted by hash, and how many of them a copy holds at least."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+    least: np.ndarray
+    reach: np.ndarray
+
+    def places(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, word) wherever enough rare words of an item stand within its reach."""
+        key = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        hits = np.flatnonzero(self.keys[key] == hashes)
+        key = key[hits]
+        many = self.first[key + 1] - self.first[key]
+        ends = np.cumsum(many)
+        item = self.items[np.arange(many.sum()) + np.repeat(self.first[key] - ends + many, many)]
+        word = np.repeat(hits, many)
+        order = np.argsort(item, kind="stable")
+        item, word = item[order], word[order]
+        text = np.searchsorted(offsets, word, "right") - 1
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = last < len(item)
+        last = np.where(inside, last, 0)
+        near = inside & (item[last] == item) & (text[last] == text) & (word[last] - word < self.reach[item])
+        return zip(text[near].tolist(), item[near].tolist(), word[near].tolist())
+
+
+def rare_words(words: list[np.ndarray], rarity: np.ndarray, min_common: float) -> RareWords:
+    """The words to look items up by; ``rarity`` of terms decides the effort, not what is found."""
+    sizes = np.array([len(w) for w in words])
+    need = np.ceil(min_common * sizes - 1e-9).astype(int)
+    least = np.maximum(1, need // 4)
+    known, shared = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
+    chosen = []
+    for w, n in zip(words, sizes - need + least):
+        order = np.lexsort((w, shared[np.searchsorted(known, w)], -rarity[(w % np.uint64(TERMS)).astype(int)]))
+        chosen.append(np.unique(w[order[:n]]))
+    hashes, items = np.concatenate(chosen), np.repeat(np.arange(len(words)), [len(c) for c in chosen])
+    order = np.argsort(hashes, kind="stable")
+    keys, first = np.unique(hashes[order], return_index=True)
+    return RareWords(keys, np.append(first, len(hashes)), items[order], least, sizes + np.maximum(1, sizes // 4))
+
+
 @dataclass
 class Benchmark:
-    """Items as word hashes with their latent vectors."""
+    """Items as word hashes with their latent vectors and rare words."""
 
     ids: list
     words: list[list[int]]
     vectors: np.ndarray
+    rare: RareWords | None
     space: np.ndarray
     min_cosine: float
     min_common: float
 
+    def share_held(self, words: list[int], near: list[int]) -> float:
+        """Share of an item's words that a passage holds in order; zero if too few or without the answer."""
+        there = set(near)
+        if sum(w in there for w in words) / len(words) < self.min_common:
+            return 0.0
+        share = common_subsequence(words, near) / len(words)
+        answer = words[-max(1, len(words) // 5) :]
+        return share if share >= self.min_common and 2 * common_subsequence(answer, near) >= len(answer) else 0.0
+
     def found_in(self, data: np.ndarray, ends: np.ndarray) -> list[list[tuple]]:
         """For each text of a block the items it holds: (item, share in common, cosine)."""
         hashes, offsets = word_hashes(data, ends)
@@ -139,18 +199,23 @@ class Benchmark:
                 cosine, u = float(cosines[u, item]), int(u) + a
                 text, words = int(owner[u]), self.words[item]
                 start = int(offsets[text]) + (u - int(first[text])) * UNIT
-                near = hashes[max(int(offsets[text]), start - len(words)) : min(int(offsets[text + 1]), start + 2 * UNIT + len(words))].tolist()
-                there = set(near)
-                if sum(w in there for w in words) / len(words) < self.min_common:
-                    continue
-                share = common_subsequence(words, near) / len(words)
-                answer = words[-max(1, len(words) // 5) :]
-                if share >= self.min_common and 2 * common_subsequence(answer, near) >= len(answer):
+                near = hashes[max(int(offsets[text]), start - len(words)) : min(int(offsets[text + 1]), start + 2 * UNIT + len(words))]
+                share = self.share_held(words, near.tolist())
+                if share:
                     found[text][int(item)] = max(found[text].get(int(item), (0.0, 0.0)), (share, cosine))
+        for text, item, word in self.rare.places(hashes, offsets):
+            if found[text].get(item, (0.0,))[0] == 1:
+                continue
+            reach = int(self.rare.reach[item])
+            near = hashes[max(int(offsets[text]), word - reach + 1) : min(int(offsets[text + 1]), word + reach)]
+            share = self.share_held(self.words[item], near.tolist())
+            if share > found[text].get(item, (0.0,))[0]:
+                vector = term_weights(near, np.zeros(len(near), np.int64), 1)[0] @ self.space
+                found[text][item] = (share, float(vector @ self.vectors[item] / max(np.linalg.norm(vector), 1e-12)))
         return [[(self.ids[i], *x) for i, x in sorted(items.items())] for items in found]
 
 
-def encode_items(ids: list, texts: list[str], space: np.ndarray, min_cosine: float, min_common: float) -> Benchmark:
+def encode_items(ids: list, texts: list[str], space: np.ndarray, rarity: np.ndarray, min_cosine: float, min_common: float) -> Benchmark:
     """Benchmark items ready for the search; items without words are left out."""
     words = []
     for text in texts:
@@ -159,7 +224,8 @@ def encode_items(ids: list, texts: list[str], space: np.ndarray, min_cosine: flo
     known = [i for i, w in enumerate(words) if len(w)]
     vectors = np.array([term_weights(words[i], np.zeros(len(words[i]), np.int64), 1)[0] @ space for i in known]).reshape(len(known), space.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return Benchmark([ids[i] for i in known], [words[i].tolist() for i in known], vectors, space, min_cosine, min_common)
+    rare = rare_words([words[i] for i in known], rarity, min_common) if known else None
+    return Benchmark([ids[i] for i in known], [words[i].tolist() for i in known], vectors, rare, space, min_cosine, min_common)
 
 
 def benchmark_matches(
@@ -176,19 +242,21 @@ def benchmark_matches(
     ``matches`` is an array of (item_id, common, cosine), empty for clean documents;
     a column of this name is replaced, all others stay. ``common`` is the share of
     the item's words found in order, without regard to case. NULL and empty texts match nothing, items
-    without words are never found, and repeated items are each reported. Without
+    without words are never found, and repeated items are each reported. An item is found
+    at any length if a passage up to a quarter longer holds it; one with more words in
+    between only if its vector is within ``min_cosine`` of the passage's. Without
     documents there are no rows. The benchmark is read to the driver and searched
     for in blocks of ``ITEM_BLOCK`` items.
     """
     docs = docs.drop("matches")
     text = F.lower(F.col(f"`{text_col}`"))
     kind = benchmark.schema[item_col].dataType.simpleString()
-    space = fit_latent_space(docs, text)
+    space, rarity = fit_latent_space(docs, text)
     items = benchmark.select(item_col, F.lower("text").alias("text")).where(F.col("text").isNotNull()).orderBy(item_col, "text").toPandas()
     schema = f"array<struct<item_id:{kind},common:double,cosine:double>>"
 
     def search(block) -> Column:
-        known = encode_items(block[item_col].tolist(), block["text"].tolist(), space, min_cosine, min_common)
+        known = encode_items(block[item_col].tolist(), block["text"].tolist(), space, rarity, min_cosine, min_common)
 
         def of_batch(texts: pa.Array) -> pa.Array:
             found = [x for data, ends in text_blocks(texts) for x in known.found_in(data, ends)]
