@@ -16,12 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.texts import text_blocks
+from ledgerline.llm.texts import shingle_hashes, text_blocks
 
 #: Most fingerprints compared in one go; larger blocks are split into pairs of parts.
 PART_ROWS = 4096
@@ -33,18 +32,7 @@ def simhash(text: bytes, shingle: int) -> int:
     A-Z count as lower case. A text with fewer words than ``shingle`` is one
     shingle; one without words has fingerprint zero.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    size = min(shingle, len(words))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array(
-        [digest(joined[a:b], 42) for a, b in zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())],
-        np.uint64,
-    )
+    hashes = shingle_hashes(text, shingle)
     counts = np.zeros(64, np.int64)
     for first in range(0, len(hashes), 1 << 16):
         part = hashes[first : first + (1 << 16)]

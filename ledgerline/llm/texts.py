@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,24 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         first = last
 
 
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    """XXH64 (seed 42) of every run of ``size`` words of a UTF-8 text, repeats included.
+
+    A-Z count as lower case, words are joined by one space. Fewer words make one run of
+    all of them; a text without words has none.
+    """
+    words = text.lower().split()
+    if not words:
+        return np.empty(0, np.uint64)
+    joined = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    size = min(size, len(words))
+    runs = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())
+    digest = xxhash.xxh64_intdigest
+    return np.array([digest(joined[a:b], 42) for a, b in runs], np.uint64)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table under the shared work folder and read back.
 

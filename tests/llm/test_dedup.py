@@ -9,7 +9,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from ledgerline.llm import minhash
 from ledgerline.llm.lines import drop_frequent_lines
+from ledgerline.llm.minhash import similar_groups
 from ledgerline.llm.passage_dedup import remove_repeats
 from ledgerline.llm.simhash import close_links, drop_near_duplicates, fingerprint_hex, near_duplicates
 
@@ -79,6 +81,41 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
+@pytest.mark.parametrize("part_shingles", [1 << 20, 900])
+def test_similar_groups_equal_all_pairs(spark, rows, monkeypatch, part_shingles):
+    monkeypatch.setattr(minhash, "PART_SHINGLES", part_shingles)
+    rng = random.Random(8)
+    texts = [r[1] for r in rows]
+    for _ in range(60):  # copies of copies, so that links form chains
+        near = rng.choice(texts[-60:]) or "a b c"
+        near = near.split()
+        for _ in range(rng.randrange(6)):
+            near[rng.randrange(len(near))] = f"n{rng.randrange(99)}"
+        texts.append(" ".join(near))
+    sets = {}
+    for i, t in enumerate(texts):
+        found = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
+        sets[i] = {" ".join(found[a : a + 3]) for a in range(max(1, len(found) - 2))} if found else set()
+    group, changed = {i: i for i in sets}, True
+    near = [(a, b) for a in sets for b in sets if a > b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    while changed:
+        changed = False
+        for a, b in near:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], "doc_id long, text string, bands string, n int")
+    found = similar_groups(docs.repartition(5), shingle=3, min_percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+    assert len(set(group.values())) < len(group) - 40
+
+
+def test_similar_groups_with_repeated_and_null_ids(spark):
+    odd = [(1, "one two three four", "", 0)] * 3 + [(None, "one two three four", "", 0), (None, "others", "", 0), (None, None, "", 0), (5, " ", "", 0)]
+    found = similar_groups(spark.createDataFrame(odd, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (1, 1, True), (5, 5, True)]
+
+
 def test_passages_equal_brute_force(spark, rows):
     seen, expected = set(), {}
     for i, t, *_ in rows:
@@ -115,6 +152,6 @@ def test_line_removal_runs_without_python(spark, rows):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("operator", [near_duplicates, drop_near_duplicates, remove_repeats, drop_frequent_lines])
+@pytest.mark.parametrize("operator", [near_duplicates, drop_near_duplicates, similar_groups, remove_repeats, drop_frequent_lines])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
