@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators import reports
 from ledgerline.operators.quality import require_valid
 from ledgerline.operators.silver import build_silver
-from ledgerline.plans.workspace import fresh_dir
+from ledgerline.plans.workspace import fresh_dir, written
 from ledgerline.schema import (
     AMOUNT_COLUMNS,
+    FEED_RECORD_FIELDS,
     PAID_STATUS,
     SILVER_COLUMNS,
     STATEMENT_FIELDS,
@@ -37,10 +38,13 @@ from ledgerline.schema import (
 from ledgerline.sinks.table import replace_loans_table
 from ledgerline.sources.csv_layer import read_csv_layer, write_csv_layer
 from ledgerline.sources.feed import (
-    body_fault,
-    bronze_records,
-    discover_record_fields,
-    required_fields_present,
+    all_fields,
+    column_names,
+    fields_present,
+    judged_pages,
+    record_maps,
+    records_as_columns,
+    replaced_page_ids,
     successful_pages,
     unrecovered_urls,
 )
@@ -77,17 +81,25 @@ def ingest_bronze(
     default). With ``path`` the rows are written there as a headed CSV
     folder, replacing it, and the folder is read back and returned; empty
     strings and NULLs stay apart in the folder, so every value reads back as
-    the feed sent it. ``fields`` names the columns; by default they are the known
-    fields and any other key that a record carries, found in a pass of its own.
+    the feed sent it. ``fields`` names the keys to land, by default all that records
+    carry. Each body is parsed once, into maps that are written to the work folder.
     """
-    fields = fields or discover_record_fields(pages)
     if strict:
         require_valid(unrecovered_urls(pages), "feed pages whose latest fetch failed")
-    bronze = cap_rows(bronze_records(pages, fields), limit)
+    return land_records(written(record_maps(pages), "records"), path, limit, fields)
+
+
+def land_records(records: DataFrame, path: str | None = None, limit: int | None = None, fields=None) -> DataFrame:
+    """Bronze rows from ``records``, a written table of maps; see ``ingest_bronze``.
+
+    Known fields come first, in feed order. Without any record the columns are the known ones.
+    """
+    fields = fields or all_fields(records, FEED_RECORD_FIELDS) or FEED_RECORD_FIELDS
+    bronze = cap_rows(records_as_columns(records, fields), limit)
     if path is None:
         return bronze
     write_csv_layer(bronze, path, keep_empty=True)
-    return read_csv_layer(pages.sparkSession, path, fields, keep_empty=True)
+    return read_csv_layer(records.sparkSession, path, column_names(fields), keep_empty=True)
 
 
 def ingest_changing_feed(pages: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
@@ -97,21 +109,23 @@ def ingest_changing_feed(pages: DataFrame, bronze_path: str, quarantine_path: st
     (Parquet: ``page_id``, ``reason`` and the unchanged ``body``) and never
     replaces a sound one. Of each URL's sound fetches the latest is landed, with
     a column for every key that any record carries; keys beyond the statement
-    fields are named in the log. Both folders are replaced.
+    fields are named in the log. Both folders are replaced. Sound bodies are parsed once.
     """
-    judged = successful_pages(pages).withColumn("reason", body_fault(F.col("body")))
-    judged.where("reason is not null").select("page_id", "reason", "body").write.mode("overwrite").parquet(quarantine_path)
-    sound = judged.where("reason is null").drop("reason")
-    fields = discover_record_fields(sound, STATEMENT_FIELDS)
-    if new := fields[len(STATEMENT_FIELDS) :]:
+    judged = judged_pages(successful_pages(pages), "page_id", "feed_url", "fetched_at", "body")
+    judged = written(judged.withColumn("body", F.expr("if(fault is null, null, body)")), "pages")
+    judged.where("fault is not null").select("page_id", F.col("fault").alias("reason"), "body").write.mode("overwrite").parquet(quarantine_path)
+    sound = judged.where("fault is null")
+    replaced = replaced_page_ids(sound.select("page_id", "feed_url", "fetched_at"))
+    records = sound.join(replaced, "page_id", "left_anti").select(F.explode("records").alias("record"))
+    fields = all_fields(records, STATEMENT_FIELDS)
+    if new := [f for f in fields if f not in STATEMENT_FIELDS]:
         log.warning("feed records carry new fields: %s", ", ".join(new))
-    return ingest_bronze(sound, bronze_path, fields=fields)
+    return land_records(records, bronze_path, fields=fields)
 
 
-def check_required_fields(pages: DataFrame, fields=TEXT_COLUMNS + AMOUNT_COLUMNS) -> None:
+def check_required_fields(records: DataFrame, fields=TEXT_COLUMNS + AMOUNT_COLUMNS) -> None:
     """Fail when no landed record carries one of the fields silver needs."""
-    present = required_fields_present(pages, fields)
-    require_valid(present.where(F.col("with_key") == 0), "no feed record carries field")
+    require_valid(fields_present(records, fields).where(F.col("with_key") == 0), "no feed record carries field")
 
 
 def silver_layer(bronze: DataFrame, path: str | None = None) -> DataFrame:
@@ -166,15 +180,17 @@ def run_elt(
     against the table's widths and every amount parsed strictly while the
     rows load into a staging table, and the loans table is replaced only
     after all of them have loaded. ``check_fields`` first makes sure each
-    field silver needs occurs in some record (one extra pass over the page
-    bodies). The row count and the three reports are written below ``reports_path``,
+    field silver needs occurs in some record. Each page body is parsed once. The row count and the three reports are written below ``reports_path``,
     by default a fresh work folder, and read back. Rerunning on the same pages gives the same table and reports.
     """
     spark = pages.sparkSession
+    if strict:
+        require_valid(unrecovered_urls(pages), "feed pages whose latest fetch failed")
+    records = written(record_maps(pages), "records")
     if check_fields:
-        check_required_fields(pages)
-    bronze = ingest_bronze(pages, bronze_path, limit=limit, strict=strict)
-    silver = silver_layer(bronze.select(*STATEMENT_FIELDS), silver_path)
+        check_required_fields(records)
+    bronze = land_records(records, bronze_path, limit)
+    silver = silver_layer(bronze, silver_path)
     loans = replace_loans_table(spark, silver, table)
     made = {
         "row_count": reports.loans_row_count(loans),

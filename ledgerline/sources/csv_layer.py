@@ -14,7 +14,7 @@ lets Spark split their files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,10 @@ READ_OPTIONS = {
 }
 
 # What a reader that keeps empty strings takes an unquoted empty field for,
-# before turning it into NULL: the lone control character U+0001. Spark
-# compares read text with this value, so a stored value equal to it would
-# read back as NULL; writers that keep empty strings refuse such a value.
-NULL_MARK = "\u0001"
+# before turning it into NULL. Spark compares read text with this value, so a
+# stored value equal to it would read back as NULL; writers that keep empty
+# strings refuse such a value.
+NULL_MARK = "\u0001missing value\u0001"
 
 # Rows per part file. Multi-line CSV is read one file per task, so bounded
 # files keep read tasks bounded however large a layer grows. Raw rows can be
@@ -69,7 +69,7 @@ def write_csv_layer(
     options = {**WRITE_OPTIONS}
     if keep_empty:
         options["emptyValue"] = '""'
-        df = df.select(*[_refuse_null_mark(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        df = df.select(*[_refuse_null_mark(f.name) if isinstance(f.dataType, T.StringType) else quoted(f.name)
                          for f in df.schema.fields])
     (
         df.write.mode("overwrite")
@@ -79,8 +79,13 @@ def write_csv_layer(
     )
 
 
-def _refuse_null_mark(name: str):
-    value = F.col(name)
+def quoted(name: str) -> Column:
+    """The column of this very name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _refuse_null_mark(name: str) -> Column:
+    value = quoted(name)
     message = F.lit(f"text in column {name} equals the CSV layer's NULL mark")
     return F.when(value == NULL_MARK, F.raise_error(message)).otherwise(value).alias(name)
 

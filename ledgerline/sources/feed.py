@@ -5,16 +5,15 @@ same URL can be fetched several times: a failed attempt may precede the
 successful one, and a successful page may be fetched again. For each URL only
 the successful (200) attempt with the latest ``fetched_at`` counts.
 
-Bodies are parsed with ``from_json`` into an array of all-string structs and
-exploded on the executors, so no body ever passes through the driver and the
-parse is a narrow, shuffle-free projection of the pages table.
+Bodies are parsed with ``from_json`` into records of text values and exploded on the
+executors, so no body ever passes through the driver and the parse is a narrow,
+shuffle-free projection of the pages table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.schema import FEED_RECORD_FIELDS, all_string_schema
 
@@ -24,29 +23,76 @@ OK_STATUS = 200
 PAGE_META = ("page_id", "feed_url", "fetched_at", "http_status")
 
 
-def _wrapped(body: Column) -> Column:
-    """The body as the only value of an array inside an object that ends in a marker."""
-    return F.concat(F.lit('{"r": ['), body, F.lit('], "end": "1"}'))
+#: Standard JSON only, and values of any length.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
-def body_fault(body: Column) -> Column:
-    """Why a body is not one JSON array of objects; NULL when it is.
+def _values(body: Column, value: str) -> Column:
+    """The values of a body, each of type ``value``, as the only entry ``r`` of a map.
+
+    The body is parsed as the inside of an array in an object, so that anything before or
+    after a value, or a cut-off one, leaves NULL, several values or further entries.
+    """
+    return F.from_json(F.concat(F.lit('{"r": ['), body, F.lit("]}")), f"map<string,array<{value}>>", JSON_OPTIONS)
+
+
+def _records(parsed: Column) -> Column:
+    """The records of a body parsed as arrays of records; NULL unless it is one array of objects."""
+    page = parsed["r"]
+    whole = (F.size(parsed) == 1) & (F.size(page) == 1) & page[0].isNotNull()
+    return F.when(whole & ~F.exists(page[0], lambda r: r.isNull()), page[0])
+
+
+def _reason(body: Column) -> Column:
+    """Why a body that is not one array of objects is broken."""
+
+    def reason(texts: Column) -> Column:
+        one = texts.isNotNull() & (F.size(texts) == 1) & (F.size(texts["r"]) == 1)
+        return F.when(~one, "not_json").when(~body.rlike(r"^\s*\["), "not_array").otherwise("not_objects")
+
+    return F.transform(F.array(_values(body, "string")), reason)[0]
+
+
+def _last_values(record: Column) -> Column:
+    """A record's map in which the last value of a repeated key holds."""
+    keys = F.map_keys(record)
+    last = F.filter(F.map_entries(record), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(F.map_from_entries(last))
+
+
+def judged_page(body: Column, value: str = "string") -> Column:
+    """A body's ``fault`` and its ``records``, maps from key to ``value``; one of them is NULL.
 
     ``not_json``: not one JSON value as a whole; ``not_array``: another value;
-    ``not_objects``: an array that also holds something else.
+    ``not_objects``: an array that also holds something else. A sound body is parsed once, a
+    broken one again for the reason. Of a repeated key the last value holds. Values may be
+    of any length, but one nested over 1,000 deep makes a body ``not_json``.
     """
-    values = F.try_variant_get(F.try_parse_json(_wrapped(body)), "$.r", "array<variant>")
-
-    def fault(page: Column) -> Column:
-        elements = F.try_variant_get(page[0], "$", "array<variant>")
-        other = F.exists(elements, lambda x: x.isNull() | ~F.schema_of_variant(x).startswith("OBJECT"))
-        return (
-            F.when(page.isNull() | (F.size(page) != 1), "not_json")
-            .when(page[0].isNull() | ~F.schema_of_variant(page[0]).startswith("ARRAY"), "not_array")
-            .when(other, "not_objects")
-        )
 
-    return F.transform(F.array(values), fault)[0]
+    def judged(records: Column) -> Column:
+        fault = F.when(records.isNull(), _reason(body))
+        return F.struct(fault.alias("fault"), F.transform(records, _last_values).alias("records"))
+
+    records = F.transform(F.array(_values(body, f"array<map<string,{value}>>")), _records)
+    return F.transform(records, judged)[0]
+
+
+def judged_pages(pages: DataFrame, *keep: str, value: str = "string") -> DataFrame:
+    """Columns ``keep`` of each page, its ``fault`` and ``records``.
+
+    They come out of a generator, below which Spark pushes no filter that would parse again.
+    """
+    return pages.select(*keep, F.inline(F.array(judged_page(F.col("body"), value))))
+
+
+def body_fault(body: Column) -> Column:
+    """Why a body is not one JSON array of objects; NULL when it is."""
+    return judged_page(body)["fault"]
 
 
 def feed_body_failures(pages: DataFrame) -> DataFrame:
@@ -56,7 +102,7 @@ def feed_body_failures(pages: DataFrame) -> DataFrame:
     the URL with a sound body repaired it (``recovered``). Bodies stay in the
     scan; only ids, URLs and times are shuffled.
     """
-    judged = successful_pages(pages).select("page_id", "feed_url", "fetched_at", body_fault(F.col("body")).alias("reason"))
+    judged = judged_pages(successful_pages(pages), "page_id", "feed_url", "fetched_at").withColumnRenamed("fault", "reason")
     sound = judged.where(F.col("reason").isNull()).groupBy("feed_url").agg(F.max("fetched_at").alias("_last"))
     return judged.where(F.col("reason").isNotNull()).join(sound, "feed_url", "left").select(
         "page_id", "feed_url", "fetched_at", "reason",
@@ -64,47 +110,22 @@ def feed_body_failures(pages: DataFrame) -> DataFrame:
     )
 
 
-def _whole_array(body: Column, record: T.DataType) -> Column:
-    """All records of a body as an array of ``record``, or an error.
-
-    The body is parsed once, wrapped in an object that ends in a marker. Text after
-    the array, a second array, a cut-off body or a value that is no object breaks the
-    wrapping object or leaves the marker or a record empty, and fails the job.
-    """
-    values = T.ArrayType(T.ArrayType(record))
-    kind = T.StructType([T.StructField("r", values), T.StructField("end", T.StringType())])
-    parsed = F.from_json(_wrapped(body), kind, {"mode": "FAILFAST"})
-    array = body.rlike(r"^\s*\[")
+def body_records(body: Column, record: str) -> Column:
+    """All records of a body, each of type ``record``, or an error that fails the job."""
     error = F.raise_error(F.lit("feed page body is not a JSON array of objects"))
-
-    def checked(page: Column) -> Column:
-        records = page["r"][0]
-        whole = array & page["end"].isNotNull() & (F.size(page["r"]) == 1) & records.isNotNull()
-        return F.when(whole & ~F.exists(records, lambda r: r.isNull()), records).otherwise(error)
-
+    records = F.transform(F.array(_values(body, f"array<{record}>")), _records)
     # Bound to a lambda variable, the parsed page is checked and returned without a second parse.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.transform(records, lambda found: F.when(found.isNotNull(), found).otherwise(error))[0]
 
 
-def body_records(body: Column, fields) -> Column:
-    """The records of a body as structs of text fields.
+def record_maps(pages: DataFrame) -> DataFrame:
+    """Every record of the fetches that count, as a map ``record`` from key to text.
 
-    Declaring every field as a string keeps JSON strings byte-exact and turns
-    JSON numbers into the text of their value, whether the feed sent them
-    bare or quoted. Anything but one JSON array of objects fails the job, so
-    a malformed successful page can never load as zero rows.
+    A page that counts and is no array of objects fails the job. Each body is parsed once,
+    so callers that read the records several times should write them first.
     """
-    return _whole_array(body, all_string_schema(fields))
-
-
-def body_maps(body: Column) -> Column:
-    """The records of a body as maps from key to text, whatever their keys."""
-    return _whole_array(body, T.MapType(T.StringType(), T.StringType()))
-
-
-def _record_maps(pages: DataFrame) -> DataFrame:
-    """Every record of the fetches that count, as a map from key to text."""
-    return latest_successful_pages(pages).select(F.explode(body_maps(F.col("body"))).alias("m"))
+    found = F.explode(body_records(F.col("body"), "map<string,string>")).alias("record")
+    return latest_successful_pages(pages).select(found).select(_last_values(F.col("record")).alias("record"))
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
@@ -151,9 +172,8 @@ def page_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
     one string column per record field. Pages are taken as given; callers
     choose which fetches count.
     """
-    exploded = pages.select(
-        "page_id", F.posexplode(body_records(F.col("body"), fields)).alias("record_index", "r")
-    )
+    record = all_string_schema(fields).simpleString()
+    exploded = pages.select("page_id", F.posexplode(body_records(F.col("body"), record)).alias("record_index", "r"))
     return exploded.select(
         "page_id",
         F.col("record_index").cast("int").alias("record_index"),
@@ -175,21 +195,38 @@ def bronze_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:
     return page_records(latest_successful_pages(pages), fields).select(*fields)
 
 
-def discover_record_fields(pages: DataFrame, known=FEED_RECORD_FIELDS) -> tuple[str, ...]:
-    """Known record fields followed by any other keys that landed records carry.
+def all_fields(records: DataFrame, known=()) -> tuple[str, ...]:
+    """All keys of ``records``, a single column of maps: those in ``known`` first, in its order.
 
-    Costs one pass over the bodies; the result collected to the driver is the
-    set of distinct keys, which is bounded by the feed's vocabulary, not by
-    its size.
+    What reaches the driver is the set of distinct keys, which is bounded by the feed's
+    vocabulary, not by its size.
     """
-    return all_fields(_record_maps(pages), known)
+    keys = records.select(F.explode(F.map_keys(records.columns[0])).alias("k")).distinct()
+    found = {r["k"] for r in keys.collect()}
+    return tuple(k for k in known if k in found) + tuple(sorted(found - set(known)))
 
 
-def all_fields(records: DataFrame, known) -> tuple[str, ...]:
-    """``known`` followed by any other keys of ``records``, a single column of maps."""
-    keys = records.select(F.explode(F.map_keys(records.columns[0])).alias("k")).distinct()
-    found = sorted(r["k"] for r in keys.collect())
-    return tuple(known) + tuple(k for k in found if k not in set(known))
+def column_names(fields) -> list[str]:
+    """A column name for each key, its own where possible.
+
+    Column names are compared without case, so of ``region`` and ``Region`` the later one becomes
+    ``Region_2``. An empty key becomes ``unnamed``.
+    """
+    names, taken = [], set()
+    for field in fields:
+        name, n = field or "unnamed", 1
+        while name.lower() in taken or (n > 1 and name in fields):
+            n += 1
+            name = f"{field or 'unnamed'}_{n}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
+def records_as_columns(records: DataFrame, fields) -> DataFrame:
+    """One text column for each key in ``fields``, named by ``column_names``."""
+    record = F.col(records.columns[0])
+    return records.select(*[record[f].alias(n) for f, n in zip(fields, column_names(fields))])
 
 
 def feed_page_failures(pages: DataFrame) -> DataFrame:
@@ -224,18 +261,20 @@ def unrecovered_urls(pages: DataFrame) -> DataFrame:
 
 
 def required_fields_present(pages: DataFrame, fields) -> DataFrame:
-    """For each named field, how many bronze records carry the key and a value.
+    """For each named field, how many bronze records carry the key and a value."""
+    return fields_present(record_maps(pages), fields)
+
+
+def fields_present(records: DataFrame, fields) -> DataFrame:
+    """For each named field, how many of ``records`` (maps) carry the key and a value.
 
-    Each record is parsed once into a map, in which the fields are looked up;
-    everything is one partial-then-final aggregate with a single output row
-    per field.
+    One partial-then-final aggregate with a single output row per field.
     """
-    recs = _record_maps(pages)
     aggs = [F.count(F.lit(1)).alias("records")]
     for f in fields:
-        aggs.append(F.sum(F.map_contains_key("m", f).cast("long")).alias(f"k_{f}"))
-        aggs.append(F.count(F.col("m")[f]).alias(f"v_{f}"))
-    totals = recs.agg(*aggs)
+        aggs.append(F.sum(F.map_contains_key("record", f).cast("long")).alias(f"k_{f}"))
+        aggs.append(F.count(F.col("record")[f]).alias(f"v_{f}"))
+    totals = records.agg(*aggs)
     per_field = F.explode(
         F.array(
             *[

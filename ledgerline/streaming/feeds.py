@@ -25,7 +25,7 @@ from ledgerline.operators import reports
 from ledgerline.operators.bronze_reports import PERIOD_FORMAT
 from ledgerline.operators.silver import build_silver, statement_measures
 from ledgerline.schema import AMOUNT_COLUMNS, FEED_RECORD_FIELDS, PAID_STATUS, SILVER_COLUMNS, TEXT_COLUMNS, TOP_K
-from ledgerline.sources.feed import all_fields, body_fault, body_maps, body_records, successful_pages
+from ledgerline.sources.feed import all_fields, judged_pages, records_as_columns, successful_pages
 from ledgerline.streaming.sinks import FETCH, read_current, start_keeping
 from ledgerline.streaming.source import read_page_stream
 
@@ -39,11 +39,10 @@ def page_records(pages: DataFrame, fields=None) -> DataFrame:
     Columns: those of ``PAGE``, ``rows``, ``place`` in the page and one text column per
     field, or without ``fields`` the whole ``record`` as a map.
     """
-    judged = successful_pages(pages).select(*FETCH, "body", body_fault(F.col("body")).alias("fault"))
-    found = body_records(F.col("body"), fields) if fields else body_maps(F.col("body"))
-    records = F.posexplode_outer(F.when(F.col("fault").isNull(), found)).alias("place", "record")
+    judged = judged_pages(successful_pages(pages), *FETCH)
     values = [F.col("record")[f].alias(f) for f in fields] if fields else ["record"]
-    return judged.select(*PAGE, records).select(*PAGE, F.col("place").isNotNull().cast("long").alias("rows"), "place", *values)
+    records = judged.select(*PAGE, F.posexplode_outer("records").alias("place", "record"))
+    return records.select(*PAGE, F.col("place").isNotNull().cast("long").alias("rows"), "place", *values)
 
 
 def _sound_amounts(records: DataFrame, amounts) -> DataFrame:
@@ -70,8 +69,7 @@ def start_bronze(spark: SparkSession, landing_dir: str, work_dir: str, **trigger
 def read_bronze(spark: SparkSession, work_dir: str, fields=None) -> DataFrame:
     """Current bronze rows, every field as text; by default all fields that occur."""
     records = read_current(spark, work_dir).select("record")
-    fields = fields or all_fields(records, FEED_RECORD_FIELDS)
-    return records.select(*[F.col("record")[f].alias(f) for f in fields])
+    return records_as_columns(records, fields or all_fields(records, FEED_RECORD_FIELDS) or FEED_RECORD_FIELDS)
 
 
 def _silver(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -12,7 +13,9 @@ from ledgerline import jobs
 from ledgerline.functions.cleaning import clean_literal
 from ledgerline.operators.quality import compare_load, lost_amounts
 from ledgerline.operators.silver import build_silver
-from ledgerline.sources.feed import body_fault
+from ledgerline.plans.elt import ingest_bronze, ingest_changing_feed
+from ledgerline.sources.feed import body_fault, judged_pages
+from ledgerline.streaming.source import FEED_PAGE_SCHEMA
 
 
 def refuse(token):
@@ -30,7 +33,8 @@ def fault(body):
 
 
 ODD_BODIES = ["", " ", "7", "null", '"x"', "[]", " [ ]\n", "[null]", '[{"a":1},2]', "[[]]", '[{"a":1}] x', '[{"a":1}][{"b":2}]',
-              '[{"a":1}],', '[{"a":1}],[{"b":1}]', '[{"a":1}]]', '{"a":1}', '[{"a":', "<html>", '[{"a":NaN}]', "[{}]", '[{"a":{"b":[1]}}]']
+              '[{"a":1}],', '[{"a":1}],[{"b":1}]', '[{"a":1}]]', '{"a":1}', '[{"a":', "<html>", '[{"a":NaN}]', "[{}]", '[{"a":{"b":[1]}}]',
+              '[{"a":1,"a":2}]', "[{'a':1}]", '[{"a":01}]', '[]], "r": [[]', '[{"a":' + "9" * 1200 + "}]", '[{"a":"' + "x" * 70_000 + '"}]']
 
 
 def test_body_fault(spark):
@@ -72,6 +76,24 @@ def test_ingest_changing_feed(spark, sf001, captures):
     assert got == Counter(str([plain(r.get(c)) for c in columns]) for r in records)
 
 
+def test_unusual_keys_are_landed(spark, scratch_dir):
+    """Made-up keys with dots, backticks, other case, names of page columns, and one that comes twice."""
+    record = '{"lead.unit": "a", "ti`ck": "", "Region": "b", "region": "\\u0001", "page_id": 7, "": null, "twice": 1, "twice": 2}'
+    pages = [(1, "u", dt.datetime(2024, 1, 1), 200, "", f"[{record}]"), (2, "u", dt.datetime(2024, 1, 2), 200, "", f"[{record}, 5]")]
+    pages = spark.createDataFrame(pages, FEED_PAGE_SCHEMA)
+    expected = {"region": "\u0001", "": None, "Region": "b", "lead.unit": "a", "page_id": "7", "ti`ck": "", "twice": "2"}
+    for landed in (ingest_changing_feed(pages, f"{scratch_dir}/b", f"{scratch_dir}/q"), ingest_bronze(pages.where("page_id = 1"), f"{scratch_dir}/c")):
+        assert landed.columns == ["region", "unnamed", "Region_2", "lead.unit", "page_id", "ti`ck", "twice"]
+        assert [tuple(r) for r in landed.collect()] == [tuple(expected.values())]
+    assert [(r.page_id, r.reason) for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == [(2, "not_objects")]
+
+
+def test_bodies_are_parsed_once(spark, sf0001):
+    pages = spark.read.parquet(f"{sf0001}/feed_captures.parquet")
+    plan = judged_pages(pages, "page_id").where("fault is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map<string,array<array<") + plan.count("MapType(StringType,ArrayType(ArrayType(") == 1
+
+
 def test_loan_status_history(spark, sf0001):
     months = defaultdict(dict)
     for r in spark.read.parquet(f"{sf0001}/loan_statements.parquet").collect():

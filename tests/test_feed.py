@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 
 from ledgerline.plans.elt import ingest_bronze
-from ledgerline.schema import FEED_RECORD_FIELDS
 from ledgerline.sources.feed import (
     feed_page_failures,
     parse_feed_pages,
@@ -91,5 +90,5 @@ def test_body_is_parsed_once(pages):
 def test_new_keys_are_landed(spark):
     body = ' [\n{"loan_number": "LN1", "lead_unit": "Made up", "n": 1.5}, {}]\n'
     landed = ingest_bronze(spark.createDataFrame([fetch(1, "a", 0, 200, body=body)], FEED_PAGE_SCHEMA))
-    assert landed.columns == [*FEED_RECORD_FIELDS, "lead_unit", "n"]
+    assert landed.columns == ["loan_number", "lead_unit", "n"]
     assert [(r.loan_number, r.lead_unit, r.n) for r in landed.collect()] == [("LN1", "Made up", "1.5"), (None, None, None)]
