@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import bronze_reports, quality, reports
+from ledgerline.operators import bronze_reports, histories, quality, reports
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans import elt
 from ledgerline.plans.workspace import fresh_dir, fresh_table_name
 from ledgerline.schema import INGEST_ROW_CAP, STATEMENT_FIELDS, TEXT_COLUMNS, AMOUNT_COLUMNS
 from ledgerline.sinks.jdbc import publish_to_database
+from ledgerline.sinks.statements import create_statements_table, merge_pages, read_statements_table
 from ledgerline.sinks.table import refresh_table, replace_loans_table
 from ledgerline.sources import feed
 from ledgerline.sources.http import fetch_pages, land_pages, page_urls
@@ -163,11 +164,34 @@ def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_reports.loan_status_history(_statements(spark, tables_dir))
 
 
+def cash_flow_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.cash_flow_by_month(_statements(spark, tables_dir))
+
+
+def unusual_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.unusual_repayments(_statements(spark, tables_dir))
+
+
+def loans_open_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.loans_open_by_day(_statements(spark, tables_dir))
+
+
+def debt_as_of_signing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.debt_as_of_signing(_statements(spark, tables_dir))
+
+
+def repair_loan_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.repair_loan_statements(_statements(spark, tables_dir))
+
+
 def verify_loaded_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loans table loaded from the raw rows, compared with them column by column."""
+    """The loans table loaded from the raw rows, compared with them column by column.
+
+    A lost or altered amount fails the job.
+    """
     bronze = _statements(spark, tables_dir)
     loans = replace_loans_table(spark, build_silver(bronze), fresh_table_name("loans"))
-    return quality.compare_load(bronze, loans)
+    return quality.checked_load(bronze, loans)
 
 
 # Feed pages.
@@ -177,6 +201,18 @@ def feed_body_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_body_failures(read_table(spark, tables_dir, "feed_captures"))
 
 
+def feed_field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_field_history(read_table(spark, tables_dir, "feed_captures"))
+
+
+def merge_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table of all raw statement rows by month, brought up to date from the feed pages."""
+    path = fresh_dir(spark, "statements")
+    create_statements_table(_statements(spark, tables_dir), path)
+    merge_pages(_pages(spark, tables_dir), path)
+    return read_statements_table(spark, path)
+
+
 def ingest_changing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze landed from a feed with new fields and broken pages, which go to a quarantine."""
     base = fresh_dir(spark, "changing-feed")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_text, exact_sum, is_missing, is_valid_amount, round_cents
+from ledgerline.plans.workspace import written
 from ledgerline.schema import AMOUNT_COLUMNS, COLUMN_WIDTHS, EXACT_MONEY, STATEMENT_FIELDS, TEXT_COLUMNS
 
 
@@ -139,3 +140,10 @@ def require_valid(report: DataFrame, what: str) -> None:
     if sample:
         shown = "; ".join(str(r.asDict()) for r in sample)
         raise ValueError(f"{what}: {shown}")
+
+
+def checked_load(bronze: DataFrame, loans: DataFrame) -> DataFrame:
+    """``compare_load``, written; a column whose amounts were lost or altered fails the job."""
+    compared = written(compare_load(bronze, loans), "load-check")
+    require_valid(lost_amounts(compared), "amounts lost or altered in the loaded table")
+    return compared

@@ -267,7 +267,86 @@ FROM s GROUP BY period
 ORDER BY period ASC NULLS FIRST
 """
 
+def _day(c: str) -> str:
+    return f"try_cast(substr({c}, 1, 10) AS DATE)"
+
+
+_MOVEMENTS_CTE = f"""
+m AS (
+  SELECT {_clean('loan_number')} AS loan_number, {_day('end_of_period')} AS period, MAX(loan_type) AS loan_type,
+         {", ".join(f"MAX(CAST({_amount(c)} AS DECIMAL(38,12))) AS {a}" for c, a in
+                    [("original_principal_amount", "p"), ("disbursed_amount", "d"), ("repaid_to_ibrd", "r1"), ("repaid_3rd_party", "r3")])}
+  FROM loan_statements GROUP BY 1, 2 HAVING loan_number IS NOT NULL AND period IS NOT NULL),
+filled AS (SELECT loan_number, period, loan_type, ROW_NUMBER() OVER w AS place,
+  {", ".join(f"COALESCE(LAST_VALUE({a} IGNORE NULLS) OVER w, 0) AS {a}" for a in ("p", "d", "r1", "r3"))}
+  FROM m WINDOW w AS (PARTITION BY loan_number ORDER BY period ROWS UNBOUNDED PRECEDING)),
+moves AS (SELECT loan_number, period, loan_type, p, place, d - LAG(d) OVER w AS disbursed, r1 + r3 - LAG(r1 + r3) OVER w AS repaid
+  FROM filled WINDOW w AS (PARTITION BY loan_number ORDER BY period))
+"""
+
+CASH_FLOW_BY_MONTH_SQL = f"""
+WITH {_MOVEMENTS_CTE}
+SELECT period AS end_of_period, COUNT(*) AS loans, {_money('SUM(disbursed)')} AS disbursed, {_money('SUM(repaid)')} AS repaid
+FROM moves WHERE place > 1 GROUP BY period
+"""
+
+UNUSUAL_REPAYMENTS_SQL = f"""
+WITH {_MOVEMENTS_CTE},
+s AS (SELECT *, ROUND(CAST(repaid AS DOUBLE) / CAST(p AS DOUBLE), 4) AS share FROM moves WHERE place > 1 AND p > 0),
+u AS (SELECT *, MEDIAN(share) OVER (PARTITION BY loan_type) AS usual_share FROM s),
+v AS (SELECT *, MEDIAN(ROUND(ABS(share - usual_share), 5)) OVER (PARTITION BY loan_type) AS spread FROM u)
+SELECT loan_number, period AS end_of_period, loan_type, share, ROUND(usual_share, 5) AS usual_share, ROUND(spread, 6) AS spread
+FROM v WHERE ROUND(ABS(share - usual_share), 5) > ROUND(5 * spread, 6)
+"""
+
+LOANS_OPEN_BY_DAY_SQL = f"""
+WITH r AS (SELECT {_clean('loan_number')} AS loan_number, COALESCE({_day('end_of_period')}, DATE '0001-01-01') AS period,
+                  {_day('agreement_signing_date')} AS signed, {_day('closed_date_most_recent')} AS closed FROM loan_statements),
+l AS (SELECT loan_number, ARG_MAX(signed, (period, signed)) FILTER (signed IS NOT NULL) AS signed,
+             ARG_MAX(closed, (period, closed)) FILTER (closed IS NOT NULL) AS closed
+      FROM r WHERE loan_number IS NOT NULL GROUP BY loan_number HAVING COUNT(signed) > 0),
+days AS (SELECT CAST(UNNEST(generate_series(MIN(signed), MAX(GREATEST(signed, closed)), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT day, COUNT(loan_number) AS open_loans
+FROM days LEFT JOIN l ON signed <= day AND (closed IS NULL OR closed > day) GROUP BY day
+"""
+
+DEBT_AS_OF_SIGNING_SQL = f"""
+WITH r AS (SELECT {_clean('loan_number')} AS loan_number, {_clean('country')} AS country, {_day('end_of_period')} AS period,
+                  {_day('agreement_signing_date')} AS signed_on,
+                  CAST(COALESCE({_amount('original_principal_amount')}, 0) - (COALESCE({_amount('repaid_to_ibrd')}, 0)
+                       + COALESCE({_amount('repaid_3rd_party')}, 0)) AS DECIMAL(38,12)) AS debt FROM loan_statements),
+d AS (SELECT country AS c, period AS known_on, {_money('SUM(debt)')} AS country_debt FROM r
+      WHERE country IS NOT NULL AND period IS NOT NULL GROUP BY ALL),
+s AS (SELECT DISTINCT loan_number, country, signed_on FROM r WHERE loan_number IS NOT NULL AND country IS NOT NULL AND signed_on IS NOT NULL)
+SELECT loan_number, country, signed_on, known_on, country_debt FROM s ASOF LEFT JOIN d ON country = c AND signed_on > known_on
+"""
+
+_REPAIRED = ("region", "country", "original_principal_amount")
+
+REPAIR_LOAN_STATEMENTS_SQL = f"""
+WITH r AS (SELECT {", ".join(f"{_clean(c)} AS {c}" for c in ("loan_number", "region", "country", "loan_status"))}, {_day('end_of_period')} AS period,
+             {", ".join(f"{_amount(c)} AS {c}" for c in ("original_principal_amount", "repaid_to_ibrd", "repaid_3rd_party", "undisbursed_amount"))}
+           FROM loan_statements),
+k AS (SELECT a.loan_number, a.period,
+        {", ".join(f"COALESCE(ARG_MIN(b.{c}, (-epoch(b.period), b.{c})) FILTER (b.{c} IS NOT NULL AND b.period <= a.period), "
+                   f"ARG_MIN(b.{c}, (b.period, b.{c})) FILTER (b.{c} IS NOT NULL AND b.period > a.period)) AS {c}" for c in _REPAIRED)}
+      FROM (SELECT DISTINCT loan_number, period FROM r) a JOIN r b USING (loan_number) WHERE a.period IS NOT NULL GROUP BY ALL),
+f AS (SELECT r.loan_number, r.period, loan_status, repaid_to_ibrd, repaid_3rd_party, undisbursed_amount,
+        COALESCE(repaid_to_ibrd, 0) + COALESCE(repaid_3rd_party, 0) AS total_repaid,
+        {", ".join(f"COALESCE(r.{c}, k.{c}) AS {c}" for c in _REPAIRED)},
+        {" + ".join(f"CAST(r.{c} IS NULL AND k.{c} IS NOT NULL AS INTEGER)" for c in _REPAIRED)} AS repaired
+      FROM r LEFT JOIN k ON r.loan_number = k.loan_number AND r.period = k.period)
+SELECT loan_number, period AS end_of_period, region, country, loan_status, original_principal_amount, repaid_to_ibrd, repaid_3rd_party,
+       undisbursed_amount, total_repaid, COALESCE(original_principal_amount, 0) - total_repaid AS debt_remaining, repaired
+FROM f
+"""
+
 ORACLE_SQL = {
+    "cash_flow_by_month": CASH_FLOW_BY_MONTH_SQL,
+    "unusual_repayments": UNUSUAL_REPAYMENTS_SQL,
+    "loans_open_by_day": LOANS_OPEN_BY_DAY_SQL,
+    "debt_as_of_signing": DEBT_AS_OF_SIGNING_SQL,
+    "repair_loan_statements": REPAIR_LOAN_STATEMENTS_SQL,
     "loans_row_count": LOANS_ROW_COUNT_SQL,
     "debt_by_region": DEBT_BY_REGION_SQL,
     "top_debtor_per_region": TOP_DEBTOR_PER_REGION_SQL,

@@ -229,6 +229,26 @@ def records_as_columns(records: DataFrame, fields) -> DataFrame:
     return records.select(*[record[f].alias(n) for f, n in zip(fields, column_names(fields))])
 
 
+def feed_field_history(pages: DataFrame) -> DataFrame:
+    """Every key that a changing feed sends, since when, until when and how it is filled.
+
+    Records are those of each URL's latest sound fetch. One row per exact key, ``field``, with the
+    first and last ``fetched_at`` of a page that has it, the ``records`` with it, those in which it
+    is not null (``with_value``) and those in which it is a bare number (``as_number``). Values are
+    parsed as VARIANT, which keeps numbers apart from texts.
+    """
+    sound = judged_pages(successful_pages(pages), "page_id", "feed_url", "fetched_at", value="variant").where("fault is null")
+    newest = F.max_by("records", F.struct("fetched_at", "page_id"))
+    sound = sound.groupBy("feed_url").agg(F.max("fetched_at").alias("fetched_at"), newest.alias("records"))
+    values = sound.select("fetched_at", F.explode("records").alias("record")).select("fetched_at", F.explode("record").alias("field", "value"))
+    filled = F.col("value").isNotNull() & ~F.is_variant_null("value")
+    number = F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return values.groupBy("field").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("records"),
+        F.count_if(filled).alias("with_value"), F.count_if(filled & number).alias("as_number"),
+    )
+
+
 def feed_page_failures(pages: DataFrame) -> DataFrame:
     """Quarantine report of failed fetches, and whether each URL recovered.
 

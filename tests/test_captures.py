@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.functions.cleaning import clean_literal
-from ledgerline.operators.quality import compare_load, lost_amounts
+from ledgerline.operators.quality import checked_load, compare_load, lost_amounts
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans.elt import ingest_bronze, ingest_changing_feed
 from ledgerline.sources.feed import body_fault, judged_pages
@@ -120,3 +120,6 @@ def test_load_check_names_altered_amounts(spark, sf0001):
     assert lost_amounts(compare_load(bronze, silver)).count() == 0
     altered = silver.withColumn("repaid_to_ibrd", F.col("repaid_to_ibrd") + 0.01)
     assert [r.column_name for r in lost_amounts(compare_load(bronze, altered)).collect()] == ["repaid_to_ibrd"]
+    assert checked_load(bronze, silver).count() == 8
+    with pytest.raises(ValueError, match="repaid_to_ibrd"):
+        checked_load(bronze, altered)
