@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.skew import join_counted
 from ledgerline.llm.texts import SPACES, staged
 
 
@@ -28,14 +29,14 @@ def digest(value: Column) -> Column:
 
 
 def frequent_lines(texts: DataFrame, groups: list[str], count: Column, min_docs: int) -> DataFrame:
-    """Line digests that at least ``min_docs`` documents of a group hold.
+    """Line digests that at least ``min_docs`` documents of a group hold, and their number ``docs``.
 
     ``texts`` has ``lines``, an array of structs with a digest ``key`` that is NULL
     where a line doesn't count. A text counts a line once, however often it holds it.
     """
     keys = F.array_distinct(F.filter(F.col("lines.key"), lambda k: k.isNotNull()))
     held = texts.select(*groups, count.alias("n"), F.explode(keys).alias("key"))
-    return held.groupBy(*groups, "key").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs).select(*groups, "key")
+    return held.groupBy(*groups, "key").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
 
 
 def drop_frequent_lines(docs: DataFrame, text_col: str = "text", *, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
@@ -59,13 +60,11 @@ def drop_frequent_lines(docs: DataFrame, text_col: str = "text", *, min_docs: in
 
     forms = docs.select(digest(text).alias("text_key"), F.transform(split_lines(text), hashed).alias("lines"))
     forms = staged(forms.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("lines").alias("lines")), "lines")
-    frequent = frequent_lines(forms, [], F.col("copies"), min_docs)
-    dropped = (
-        forms.select("text_key", F.posexplode("lines.key").alias("place", "key"))
-        .join(frequent, "key")
-        .groupBy("text_key")
-        .agg(F.collect_list("place").alias("dropped"))
-    )
+    frequent = staged(frequent_lines(forms, [], F.col("copies"), min_docs), "frequent-lines")
+    places = forms.select("text_key", F.posexplode("lines.key").alias("place", "key"))
+    dropped = join_counted(places, frequent, ["key"], "docs", "inner").groupBy("text_key").agg(F.collect_list("place").alias("dropped"))
+    # Read from a table, this side of the join leaves Spark free to split a text with many copies.
+    dropped = staged(dropped, "dropped-lines")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     found = docs.select(row.alias("row"), digest(text).alias("text_key")).join(dropped, "text_key", "left")
     lines = split_lines(F.col("row").getField(text_col))

@@ -95,9 +95,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The ends of a batch are let through unseen; the exact comparison follows.
     """
     for batch in batches:
-        anchor, text, span = (batch.column(i).to_numpy() for i in range(3))
+        anchor, text, start = (batch.column(i).to_numpy() for i in range(3))
         new = np.ones(len(anchor), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (span[1:] != span[:-1])
+        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1])
         new = np.flatnonzero(new)
         same = anchor[new][1:] == anchor[new][:-1]
         yield batch.take(pa.array(new[np.append(True, same) | np.append(same, True)]))
@@ -124,7 +124,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             keys, row = batch.column(0).to_numpy(), 0
             for data, ends in text_blocks(batch.column(1).cast(pa.string())):
                 owner, start, count, anchor = anchors(data, ends, length)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(keys[row + owner]), pa.array(start * 1024 + count)], ["anchor", "key", "span"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(keys[row + owner]), pa.array(start), pa.array(count)], ["anchor", "key", "start", "windows"])
                 row += len(ends) - 1
 
     def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,14 +154,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # All three joins read the texts dealt out by key, which Spark shuffles once.
     first_docs = docs.join(firsts, "key").where(~(rank > F.col("first")))
-    spans = first_docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, key long, span long")
-    spans = spans.repartition("anchor").sortWithinPartitions("anchor", "key", "span").mapInArrow(_repeated, spans.schema)
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "span")).alias("spans"))
+    spans = first_docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, key long, start long, windows long")
+    spans = spans.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(_repeated, spans.schema)
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("spans"))
 
     def cut(s):
-        start = F.floor(s.span / 1024)
-        piece = F.substring("text", (start + 1).cast("int"), (s.span % 1024 + length - 1).cast("int"))
-        return F.struct(s.anchor.alias("anchor"), start.alias("start"), piece.alias("piece"))
+        piece = F.substring("text", (s.start + 1).cast("int"), (s.windows + length - 1).cast("int"))
+        return F.struct(s.anchor.alias("anchor"), s.start.alias("start"), piece.alias("piece"))
 
     pieces = (
         docs.join(firsts.join(spans, "key"), "key").where(~(rank > F.col("first")))

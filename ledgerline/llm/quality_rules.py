@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.lines import digest, frequent_lines, line_key, split_lines
+from ledgerline.llm.skew import join_counted
 from ledgerline.llm.texts import SPACES, staged, text_blocks, word_count
 
 SYMBOLS = "#*$%&|<>"
@@ -77,9 +78,9 @@ def judge_quality(
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated_percent`` of
     them in repeated five-word runs. Otherwise the lines that over ``max_host_docs``
-    different texts of the document's host hold are taken as boilerplate. A document
-    is rejected when under ``min_left_percent`` of its words are left. Equal texts
-    count once for a host, so copies of a good text don't condemn each other.
+    documents of the document's host hold are taken as boilerplate. A document
+    is rejected when under ``min_left_percent`` of its words are left. Copies count as
+    documents, so a page repeated that often within its host goes with all its copies.
 
     Returns ``doc_id``, ``COUNTS``, ``n_boilerplate_words``, ``base_failed`` and
     ``kept`` for each row, repeated rows too. NULL texts count as empty, NULL hosts
@@ -94,19 +95,15 @@ def judge_quality(
         return F.struct(F.when(key != "", digest(key)).alias("key"), word_count(line).alias("words"))
 
     forms = docs.select(*known, F.transform(split_lines(text), hashed).alias("lines"))
-    forms = staged(forms.groupBy("host", "text_key").agg(F.first("lines").alias("lines")), "lines")
-    frequent = frequent_lines(forms, ["host"], F.lit(1), max_host_docs + 1)
-    lost = (
-        forms.select("host", "text_key", F.explode("lines").alias("l"))
-        .select("host", "text_key", "l.key", "l.words")
-        .join(frequent, ["host", "key"])
-        .groupBy("host", "text_key")
-        .agg(F.sum("words").alias("lost"))
-    )
+    forms = staged(forms.groupBy("host", "text_key").agg(F.count("*").alias("copies"), F.first("lines").alias("lines")), "lines")
+    frequent = staged(frequent_lines(forms, ["host"], F.col("copies"), max_host_docs + 1), "frequent-lines")
+    lines = forms.select("host", "text_key", "copies", F.explode("lines").alias("l")).select("host", "text_key", "copies", "l.key", "l.words")
+    lost = join_counted(lines, frequent, ["host", "key"], "docs", "inner").groupBy("host", "text_key")
+    lost = staged(lost.agg(F.first("copies").alias("copies"), F.sum("words").alias("lost")), "lost-words")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (
-        counted.join(lost, ["host", "text_key"], "left")
+        join_counted(counted, lost, ["host", "text_key"], "copies")
         .withColumn("n_boilerplate_words", F.coalesce("lost", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words")))

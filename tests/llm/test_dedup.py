@@ -116,18 +116,20 @@ def test_similar_groups_with_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (1, 1, True), (5, 5, True)]
 
 
-def test_passages_equal_brute_force(spark, rows):
+@pytest.mark.parametrize("length", [100, 1500])
+def test_passages_equal_brute_force(spark, rows, length):
+    rows = rows + [(1000, "before " + (rows[9][1] or "")[500:9000] + " after", "", 0)]
     seen, expected = set(), {}
     for i, t, *_ in rows:
         raw = (t or "").encode()
         gone = bytearray(len(raw))
-        for a in range(len(raw) - 99):
-            if raw[a : a + 100] in seen:
-                gone[a : a + 100] = b"\1" * 100
-            seen.add(raw[a : a + 100])
+        for a in range(len(raw) - length + 1):
+            if raw[a : a + length] in seen:
+                gone[a : a + length] = b"\1" * length
+            seen.add(raw[a : a + length])
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         expected[i] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept)
-    found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5), length=length).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
