@@ -6,19 +6,24 @@ document with a smaller id, or further up in the same one.
 A suffix array of the whole corpus fits no machine, so suffixes are first dealt out. Each
 window of ``length`` bytes has an anchor, the short string within it that has the smallest
 hash. Equal windows have equal anchors, so the windows around one anchor can be compared
-apart from all others, and only around anchors that occur twice. There the windows are
-sorted as a suffix array, cut at ``length`` bytes with equal suffixes in order of position.
-The longest previous factor of a window then is its match with the previous smaller
-position, its neighbour in this order; a next smaller position never matches in full.
+apart from all others, and only around anchors that occur twice. There a suffix array, cut
+at ``length`` bytes, gives every window's longest previous factor: its longest match with
+the previous or next smaller position in suffix order.
+
+The windows around a very common anchor are dealt out in parts. Each part has its own
+suffix array, and the windows it finds no earlier match for are then compared between parts
+by their 128-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import text_blocks
@@ -26,6 +31,8 @@ from ledgerline.llm.texts import text_blocks
 ANCHOR = 32
 #: Bytes of windows sorted at a time in a task, about.
 SORT_BYTES = 64 << 20
+#: An anchor found this often in one block of texts is common, and its places are spread over many tasks.
+COMMON = 32
 
 _RATIO = 0x9E3779B97F4A7C15
 _INVERSE = pow(_RATIO, -1, 1 << 64)
@@ -66,6 +73,43 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return text[starts], starts - ends[text[starts]], count, hashes[place[starts]].view(np.int64)
 
 
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at ``starts`` in the order of their bytes, and how many bytes each shares with the one before."""
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[starts]).view(f"S{length}").ravel()
+    order = np.argsort(windows, kind="stable")
+    ordered = windows[order].view(np.uint8).reshape(-1, length)
+    common = np.zeros(len(order), np.int32)
+    for i in range(1, len(order), 2048):  # so that the work arrays fit the processor's cache
+        rows = ordered[i - 1 : i + 2048]
+        differs = rows[1:] != rows[:-1]
+        at = differs.argmax(1)
+        common[i : i + len(at)] = np.where(differs[np.arange(len(at)), at], at, length)
+    return order, common
+
+
+def _previous_smaller(order: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+    """Bytes shared with the nearest smaller position further up in ``order``; zero if under ``least``.
+
+    Every window points to one above it. While that one has a larger position, the pointer
+    jumps to where it points itself, and the match shrinks to the shortest on the way.
+    """
+    near, match = np.arange(len(order)) - 1, np.where(common >= least, common, 0)
+    todo = np.flatnonzero(match)
+    while len(todo := todo[(match[todo] > 0) & (order[near[todo]] > order[todo])]):
+        over = near[todo]
+        near[todo], match[todo] = near[over], np.minimum(match[todo], match[over])
+    return match
+
+
+def previous_factors(order: np.ndarray, common: np.ndarray, least: int = 1) -> np.ndarray:
+    """The longest match of each window with one at a smaller position; zero if under ``least`` bytes."""
+    after = np.append(common[1:], 0)[::-1]
+    longest = np.maximum(_previous_smaller(order, common, least), _previous_smaller(order[::-1], after, least)[::-1])
+    factors = np.empty_like(longest)
+    factors[order] = longest
+    return factors
+
+
 def earlier_matches(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, whether each of its windows also starts earlier in the list or the text."""
     first: dict[bytes, int] = {}
@@ -79,28 +123,55 @@ def earlier_matches(texts: list[bytes], length: int) -> list[np.ndarray]:
     counts = sizes - length + 1
     data = np.frombuffer(b"".join(texts[i] for i in new), np.uint8)
     starts = np.arange(counts.sum()) + np.repeat(ends - sizes - (np.cumsum(counts) - counts), counts)
-    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[starts]).view(f"S{length}").ravel()
-    order = np.argsort(windows, kind="stable")
-    ordered = windows[order]
-    matched = np.zeros(len(starts), bool)
-    matched[order[1:]] = ordered[1:] == ordered[:-1]
+    matched = previous_factors(*suffix_order(data, starts, length), least=length) == length
     for i, flags in zip(new, np.split(matched, np.cumsum(counts)[:-1])):
         found[i] = flags
     return found
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, text and start: those whose anchor also stands elsewhere.
+def block_parts(anchor: np.ndarray, block: int) -> np.ndarray:
+    """Where the places of a block's anchors are counted: zero, with all others of the anchor.
+
+    Of an anchor that is common in the block only one place goes there, marked by -1; all
+    others stay together as part ``block``.
+    """
+    _, first, which, count = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+    part = np.where(count[which] >= COMMON, block, 0)
+    part[first[count >= COMMON]] = -1
+    return part
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor and part: those whose anchor also stands elsewhere, with their final part.
 
-    The ends of a batch are let through unseen; the exact comparison follows.
+    Part zero holds all places of an anchor. Where these are too many to sort at once, or some
+    were left in their block, they get other parts of ``SORT_BYTES`` each. At most one part's
+    rows are held back.
     """
-    for batch in batches:
-        anchor, text, start = (batch.column(i).to_numpy() for i in range(3))
-        new = np.ones(len(anchor), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1])
-        new = np.flatnonzero(new)
-        same = anchor[new][1:] == anchor[new][:-1]
-        yield batch.take(pa.array(new[np.append(True, same) | np.append(same, True)]))
+    held, last, done = None, None, 0
+    for batch in chain(batches, [None]):
+        rows = batch if held is None else held if batch is None else pa.concat_batches([held, batch])
+        if rows is None or not rows.num_rows:
+            continue
+        anchor, part, windows = (rows.column(i).to_numpy() for i in (0, 1, 4))
+        base = np.maximum(part, 0)
+        first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (base[1:] != base[:-1])))
+        size = np.diff(np.append(first, len(anchor)))
+        before = np.cumsum(windows) - windows
+        before -= np.repeat(before[first], size)
+        goes_on = (anchor[0], base[0]) == last
+        if goes_on:
+            before[: size[0]] += done
+        end = first + size - 1
+        total = before[end] + windows[end]
+        split = (part[first] != 0) | (total * length > SORT_BYTES)
+        split[0] |= goes_on
+        part = np.where(np.repeat(split, size), base + 1 + before * length // SORT_BYTES, 0)
+        ready = len(anchor) if batch is None or split[-1] else int(first[-1])
+        held = rows.slice(ready) if ready < len(anchor) else None
+        last, done = ((anchor[-1], base[-1]), int(total[-1])) if held is None else (None, 0)
+        rows = rows.set_column(1, "part", pa.array(part))
+        yield rows.take(pa.array(np.flatnonzero(np.repeat(split | (size > 1), size)[:ready])))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, length: int = 100) -> DataFrame:
@@ -124,52 +195,63 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             keys, row = batch.column(0).to_numpy(), 0
             for data, ends in text_blocks(batch.column(1).cast(pa.string())):
                 owner, start, count, anchor = anchors(data, ends, length)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(keys[row + owner]), pa.array(start), pa.array(count)], ["anchor", "key", "start", "windows"])
+                part = block_parts(anchor, int(keys[row]) >> 2 & (1 << 60) - 1 | 1)
+                columns = [anchor, part, keys[row + owner], start, count]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "part", "key", "start", "windows"])
                 row += len(ends) - 1
 
     def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
-        def judged(upto: int) -> pa.RecordBatch:
-            keys, starts, stops = [], [], []
-            flags = earlier_matches([r[3] for r in held], length) if held else []
-            for (_, key, start, _), matched in list(zip(held, flags))[upto:]:
-                edge = np.flatnonzero(np.diff(np.concatenate(([0], matched, [0]))))
-                keys += [key] * (len(edge) // 2)
-                starts += (start + edge[::2]).tolist()
-                stops += (start + edge[1::2] + length - 1).tolist()
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(stops, pa.int64())], ["key", "start", "stop"])
-
-        upto = size = 0
+        def judged() -> pa.RecordBatch:
+            found: list[tuple] = []
+            flags = earlier_matches([r[5] for r in held], length) if held else []
+            for (_, part, rank, key, start, piece), matched in zip(held, flags):
+                edge = np.flatnonzero(np.diff(np.concatenate(([0], matched, [0])))).tolist()
+                found += [(True, b"%d %d" % (key, start + a), rank, key, start + a, start + b + length - 1) for a, b in zip(edge[::2], edge[1::2])]
+                if part:
+                    new = np.flatnonzero(~matched).tolist()
+                    found += [(False, xxhash.xxh3_128_digest(piece[a : a + length]), rank, key, start + a, start + a + length) for a in new]
+            columns = zip(*found) if found else [[]] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, match_types)], ["repeated", "window", "rank", "key", "start", "stop"])
+
+        size = 0
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
-                if held and row[:3] == held[-1][:3]:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and row[:5] == held[-1][:5]:
                     continue
-                if size > SORT_BYTES and row[0] != held[-1][0]:
-                    yield judged(upto)
-                    held, upto, size = [], 0, 0
+                if size > SORT_BYTES and row[:2] != held[-1][:2]:
+                    yield judged()
+                    held, size = [], 0
                 held.append(row)
-                size += (len(row[3]) - length + 1) * length
-        yield judged(upto)
+                size += (len(row[5]) - length + 1) * length
+        yield judged()
+
+    match_types = [pa.bool_(), pa.binary()] + [pa.int64()] * 4
 
     # All three joins read the texts dealt out by key, which Spark shuffles once.
     first_docs = docs.join(firsts, "key").where(~(rank > F.col("first")))
-    spans = first_docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, key long, start long, windows long")
-    spans = spans.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(_repeated, spans.schema)
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("spans"))
+    spans = first_docs.select("key", F.col("text").cast("string")).mapInArrow(find_anchors, "anchor long, part long, key long, start long, windows long")
+    spans = (
+        spans.repartition("anchor", F.greatest("part", F.lit(0))).sortWithinPartitions("anchor", "part", "key", "start")
+        .mapInArrow(lambda rows: _repeated(rows, length), spans.schema)
+        .groupBy("key").agg(F.collect_list(F.struct("anchor", "part", "start", "windows")).alias("spans"))
+    )
 
     def cut(s):
         piece = F.substring("text", (s.start + 1).cast("int"), (s.windows + length - 1).cast("int"))
-        return F.struct(s.anchor.alias("anchor"), s.start.alias("start"), piece.alias("piece"))
+        return F.struct(s.anchor.alias("anchor"), s.part.alias("part"), s.start.alias("start"), piece.alias("piece"))
 
     pieces = (
         docs.join(firsts.join(spans, "key"), "key").where(~(rank > F.col("first")))
         .select(rank.alias("rank"), "key", F.explode(F.transform("spans", cut)).alias("p"))
-        .select("p.anchor", "rank", "key", "p.start", "p.piece")
+        .select("p.anchor", "p.part", "rank", "key", "p.start", "p.piece")
     )
+    same = Window.partitionBy("repeated", "window").orderBy("rank", "key", "start")
     matches = (
-        pieces.repartition("anchor").sortWithinPartitions("anchor", "rank", "key", "start")
-        .mapInArrow(find_matches, "key long, start long, stop long")
+        pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "rank", "key", "start")
+        .mapInArrow(find_matches, "repeated boolean, window binary, rank long, key long, start long, stop long")
+        .withColumn("place", F.rank().over(same)).where("repeated or place > 1")
         .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     )
 

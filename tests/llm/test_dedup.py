@@ -9,10 +9,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerline.llm import minhash
+from ledgerline.llm import minhash, passage_dedup
 from ledgerline.llm.lines import drop_frequent_lines
 from ledgerline.llm.minhash import similar_groups
-from ledgerline.llm.passage_dedup import remove_repeats
+from ledgerline.llm.passage_dedup import previous_factors, remove_repeats, suffix_order
 from ledgerline.llm.simhash import close_links, drop_near_duplicates, fingerprint_hex, near_duplicates
 
 SCHEMA = "doc_id long, text string, fingerprint string, n_lines int"
@@ -116,8 +116,21 @@ def test_similar_groups_with_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (1, 1, True), (5, 5, True)]
 
 
-@pytest.mark.parametrize("length", [100, 1500])
-def test_passages_equal_brute_force(spark, rows, length):
+def test_previous_factors_equal_brute_force():
+    rng, length = random.Random(2), 6
+    for _ in range(100):
+        text = bytes(rng.choice(b"ab\0") for _ in range(60))
+        share = lambda i, j: next((n for n in range(length) if text[i + n] != text[j + n]), length)
+        expected = [max((share(i, j) for j in range(i)), default=0) for i in range(len(text) - length + 1)]
+        order, common = suffix_order(np.frombuffer(text, np.uint8), np.arange(len(expected)), length)
+        assert previous_factors(order, common).tolist() == expected
+        assert previous_factors(order, common, 4).tolist() == [e if e >= 4 else 0 for e in expected]
+
+
+@pytest.mark.parametrize("length, sort_bytes, common", [(100, 64 << 20, 32), (1500, 64 << 20, 32), (100, 20_000, 2), (100, 20_000, 1000)])
+def test_passages_equal_brute_force(spark, rows, monkeypatch, length, sort_bytes, common):
+    monkeypatch.setattr(passage_dedup, "SORT_BYTES", sort_bytes)
+    monkeypatch.setattr(passage_dedup, "COMMON", common)
     rows = rows + [(1000, "before " + (rows[9][1] or "")[500:9000] + " after", "", 0)]
     seen, expected = set(), {}
     for i, t, *_ in rows:
