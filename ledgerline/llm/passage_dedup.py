@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def judged() -> pa.RecordBatch:
             found: list[tuple] = []
+            held.sort(key=itemgetter(0, 2, 3, 4))  # parts of one anchor may stand one after the other
             flags = earlier_matches([r[5] for r in held], length) if held else []
             for (_, part, rank, key, start, piece), matched in zip(held, flags):
                 edge = np.flatnonzero(np.diff(np.concatenate(([0], matched, [0])))).tolist()
