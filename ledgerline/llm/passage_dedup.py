@@ -18,7 +18,7 @@ by their 128-bit hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -206,9 +206,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def judged() -> pa.RecordBatch:
             found: list[tuple] = []
-            held.sort(key=itemgetter(0, 2, 3, 4))  # parts of one anchor may stand one after the other
-            flags = earlier_matches([r[5] for r in held], length) if held else []
-            for (_, part, rank, key, start, piece), matched in zip(held, flags):
+            # Parts of one anchor may stand one after the other, and a repeated row's place in both.
+            place = itemgetter(0, 2, 3, 4)
+            once = [next(rows) for _, rows in groupby(sorted(held, key=place), place)]
+            flags = earlier_matches([r[5] for r in once], length) if once else []
+            for (_, part, rank, key, start, piece), matched in zip(once, flags):
                 edge = np.flatnonzero(np.diff(np.concatenate(([0], matched, [0])))).tolist()
                 found += [(True, b"%d %d" % (key, start + a), rank, key, start + a, start + b + length - 1) for a, b in zip(edge[::2], edge[1::2])]
                 if part:
@@ -220,8 +222,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and row[:5] == held[-1][:5]:
-                    continue
                 if size > SORT_BYTES and row[:2] != held[-1][:2]:
                     yield judged()
                     held, size = [], 0

@@ -142,7 +142,8 @@ def test_passages_equal_brute_force(spark, rows, monkeypatch, length, sort_bytes
             seen.add(raw[a : a + length])
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         expected[i] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept)
-    found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5), length=length).collect()
+    found = remove_repeats(spark.createDataFrame(rows + rows[5:50], SCHEMA).repartition(5), length=length).collect()
+    assert len(found) == len(rows) + 45 == len(set(found)) + 45
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
