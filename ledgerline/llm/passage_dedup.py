@@ -33,7 +33,7 @@ ANCHOR = 32
 #: Bytes of windows sorted at a time in a task, about.
 SORT_BYTES = 64 << 20
 #: An anchor found this often in one block of texts is common, and its places are spread over many tasks.
-COMMON = 32
+COMMON = 256
 
 _RATIO = 0x9E3779B97F4A7C15
 _INVERSE = pow(_RATIO, -1, 1 << 64)
@@ -212,12 +212,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             flags = earlier_matches([r[5] for r in once], length) if once else []
             for (_, part, rank, key, start, piece), matched in zip(once, flags):
                 edge = np.flatnonzero(np.diff(np.concatenate(([0], matched, [0])))).tolist()
-                found += [(True, b"%d %d" % (key, start + a), rank, key, start + a, start + b + length - 1) for a, b in zip(edge[::2], edge[1::2])]
+                found += [(None, rank, key, start + a, start + b + length - 1) for a, b in zip(edge[::2], edge[1::2])]
                 if part:
                     new = np.flatnonzero(~matched).tolist()
-                    found += [(False, xxhash.xxh3_128_digest(piece[a : a + length]), rank, key, start + a, start + a + length) for a in new]
-            columns = zip(*found) if found else [[]] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, match_types)], ["repeated", "window", "rank", "key", "start", "stop"])
+                    found += [(xxhash.xxh3_128_digest(piece[a : a + length]), rank, key, start + a, start + a + length) for a in new]
+            columns = zip(*found) if found else [[]] * 5
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, match_types)], ["window", "rank", "key", "start", "stop"])
 
         size = 0
         for batch in batches:
@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 size += (len(row[5]) - length + 1) * length
         yield judged()
 
-    match_types = [pa.bool_(), pa.binary()] + [pa.int64()] * 4
+    match_types = [pa.binary()] + [pa.int64()] * 4
 
     # All three joins read the texts dealt out by key, which Spark shuffles once.
     first_docs = docs.join(firsts, "key").where(~(rank > F.col("first")))
@@ -249,11 +249,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(rank.alias("rank"), "key", F.explode(F.transform("spans", cut)).alias("p"))
         .select("p.anchor", "p.part", "rank", "key", "p.start", "p.piece")
     )
-    same = Window.partitionBy("repeated", "window").orderBy("rank", "key", "start")
+    # Matches have no window hash and stay with their text; of equal windows all but the first are matches too.
+    same = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("key"))).orderBy("rank", "key", "start")
     matches = (
         pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "rank", "key", "start")
-        .mapInArrow(find_matches, "repeated boolean, window binary, rank long, key long, start long, stop long")
-        .withColumn("place", F.rank().over(same)).where("repeated or place > 1")
+        .mapInArrow(find_matches, "window binary, rank long, key long, start long, stop long")
+        .withColumn("place", F.rank().over(same)).where("window is null or place > 1")
         .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     )
 
