@@ -21,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerline.llm.texts import text_blocks, word_hashes
+from ledgerline.llm.skew import join_counted
+from ledgerline.llm.texts import staged, text_blocks, word_hashes
 
 TERMS = 256
 UNIT = 16
-#: Benchmark items looked for in one pass over the documents.
+#: Benchmark items, and bytes of them, looked for in one pass over the documents.
 ITEM_BLOCK = 5000
+ITEM_BYTES = 1 << 23
 
 
 def term_weights(hashes: np.ndarray, unit: np.ndarray, units: int) -> np.ndarray:
@@ -236,34 +239,50 @@ def benchmark_matches(
     *,
     min_cosine: float = 0.45,
     min_common: float = 0.7,
+    item_block: int = ITEM_BLOCK,
 ) -> DataFrame:
     """``docs`` with ``matches``: the benchmark items each document holds.
 
     ``matches`` is an array of (item_id, common, cosine), empty for clean documents;
     a column of this name is replaced, all others stay. ``common`` is the share of
-    the item's words found in order, without regard to case. NULL and empty texts match nothing, items
-    without words are never found, and repeated items are each reported. An item is found
+    the item's words found in order, without regard to case. NULL and empty texts match nothing,
+    items without words are never found, and a repeated item is reported once. An item is found
     at any length if a passage up to a quarter longer holds it; one with more words in
     between only if its vector is within ``min_cosine`` of the passage's. Without
-    documents there are no rows. The benchmark is read to the driver and searched
-    for in blocks of ``ITEM_BLOCK`` items.
+    documents there are no rows.
+
+    The benchmark may have any size. Only a block of about ``item_block`` items or
+    ``ITEM_BYTES`` bytes is on the driver at a time. Each further block takes a pass over
+    the documents; what the blocks find is written as tables and joined by text.
     """
     docs = docs.drop("matches")
     text = F.lower(F.col(f"`{text_col}`"))
-    kind = benchmark.schema[item_col].dataType.simpleString()
+    item_type = benchmark.schema[item_col].dataType
+    schema = f"array<struct<item_id:{item_type.simpleString()},common:double,cosine:double>>"
+    match_type = pa.struct([("item_id", to_arrow_type(item_type)), ("common", pa.float64()), ("cosine", pa.float64())])
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower("text").alias("text")).where("text is not null").distinct()
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-count // item_block), -(-size // ITEM_BYTES), 1)
     space, rarity = fit_latent_space(docs, text)
-    items = benchmark.select(item_col, F.lower("text").alias("text")).where(F.col("text").isNotNull()).orderBy(item_col, "text").toPandas()
-    schema = f"array<struct<item_id:{kind},common:double,cosine:double>>"
 
-    def search(block) -> Column:
-        known = encode_items(block[item_col].tolist(), block["text"].tolist(), space, rarity, min_cosine, min_common)
+    def search(block: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        known = encode_items([r.item for r in rows], [r.text for r in rows], space, rarity, min_cosine, min_common)
 
         def of_batch(texts: pa.Array) -> pa.Array:
             found = [x for data, ends in text_blocks(texts) for x in known.found_in(data, ends)]
-            return pa.array([[dict(zip(("item_id", "common", "cosine"), m)) for m in x] for x in found], pa.list_(pa.struct([("item_id", item_type), ("common", pa.float64()), ("cosine", pa.float64())])))
+            return pa.array([[dict(zip(("item_id", "common", "cosine"), m)) for m in x] for x in found], pa.list_(match_type))
 
         return F.arrow_udf(of_batch, schema)(text)
 
-    item_type = pa.from_numpy_dtype(items[item_col].dtype) if items[item_col].dtype != object else pa.string()
-    blocks = [search(items[i : i + ITEM_BLOCK]) for i in range(0, len(items), ITEM_BLOCK)]
-    return docs.withColumn("matches", F.concat(*blocks) if blocks else F.array().cast(schema))
+    if blocks == 1:
+        return docs.withColumn("matches", search(0))
+    key = F.sha2(F.col(f"`{text_col}`"), 256).alias("text_key")
+    found = None
+    for block in range(blocks):
+        part = docs.select(key, search(block).alias("found")).where(F.size("found") > 0)
+        part = staged(part.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("found").alias("found")), "benchmark-block")
+        found = part if found is None else found.union(part)
+    facts = found.groupBy("text_key").agg(F.max("copies").alias("copies"), F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    joined = join_counted(docs.select(key, F.struct("*").alias("row")), facts.checkpoint(), ["text_key"], "copies")
+    return joined.select("row.*", F.coalesce("found", F.array().cast(schema)).alias("matches"))

@@ -161,8 +161,9 @@ def drop_near_duplicates(
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
     The document with the smallest id stays; among rows of that id, the one with
-    the smallest text hash, and of identical rows one. A NULL id counts as the
-    largest.
+    the smallest text hash. Of rows that share id and text, the one whose columns,
+    written as JSON, have the smallest hash stays, so reruns keep the same row. A NULL id
+    counts as the largest.
     """
     groups = _grouped(docs, id_col, text_col, shingle, max_bits)
     groups = groups.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("n")).checkpoint()
@@ -176,4 +177,9 @@ def drop_near_duplicates(
         return docs[id_col].eqNullSafe(side.doc_id) & (F.xxhash64(docs[text_col]) == side.text_hash)
 
     once = docs.join(gone, same(gone), "left_anti")
-    return once.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))
+    twice = docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("row"))
+    json = F.to_json("row")
+    twice = twice.groupBy(F.col("row")[id_col], F.xxhash64(F.col("row")[text_col])).agg(
+        F.min_by("row", F.struct(F.xxhash64(json), F.sha2(json, 256))).alias("row")
+    )
+    return once.union(twice.select("row.*"))

@@ -81,6 +81,12 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
+def test_rows_of_one_id_and_text_keep_the_same_row(spark):
+    odd = [(1, "same text here now", f"v{i}", i) for i in range(40)]
+    kept = {tuple(drop_near_duplicates(spark.createDataFrame(odd, SCHEMA).repartition(n, "n_lines")).first()) for n in (1, 3, 7)}
+    assert len(kept) == 1 and kept < set(odd)
+
+
 @pytest.mark.parametrize("part_shingles", [1 << 20, 900])
 def test_similar_groups_equal_all_pairs(spark, rows, monkeypatch, part_shingles):
     monkeypatch.setattr(minhash, "PART_SHINGLES", part_shingles)
