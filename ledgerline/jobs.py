@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import bronze_reports, histories, quality, reports
+from ledgerline.operators import bronze_reports, histories, loan_sketches, quality, reports
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans import elt
-from ledgerline.plans.workspace import fresh_dir, fresh_table_name
+from ledgerline.plans.workspace import fresh_dir, fresh_table_name, written
 from ledgerline.schema import INGEST_ROW_CAP, STATEMENT_FIELDS, TEXT_COLUMNS, AMOUNT_COLUMNS
 from ledgerline.sinks.jdbc import publish_to_database
+from ledgerline.sinks.records import land_variant_records, read_variant_records
 from ledgerline.sinks.statements import create_statements_table, merge_pages, read_statements_table
 from ledgerline.sinks.table import refresh_table, replace_loans_table
 from ledgerline.sources import feed
@@ -66,6 +67,10 @@ def debt_by_region_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.debt_by_region_country(_ledger(spark, tables_dir))
 
 
+def debt_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.debt_rollup(_ledger(spark, tables_dir))
+
+
 def debt_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.debt_by_country(_ledger(spark, tables_dir))
 
@@ -184,6 +189,12 @@ def repair_loan_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histories.repair_loan_statements(_statements(spark, tables_dir))
 
 
+def distinct_loans_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sketches written as a table, and the loans of the last 1, 3 and 12 months read from them."""
+    sketches = written(loan_sketches.monthly_sketches(_statements(spark, tables_dir)), "loan-sketches")
+    return loan_sketches.loans_by_trailing_months(sketches)
+
+
 def verify_loaded_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loans table loaded from the raw rows, compared with them column by column.
 
@@ -219,6 +230,13 @@ def ingest_changing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elt.ingest_changing_feed(read_table(spark, tables_dir, "feed_captures"), f"{base}/bronze", f"{base}/quarantine")
 
 
+def bronze_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the changing feed landed as VARIANT, with all their keys, and read back as JSON text."""
+    path = fresh_dir(spark, "variant-records")
+    land_variant_records(read_table(spark, tables_dir, "feed_captures"), path)
+    return read_variant_records(spark, path)
+
+
 def parse_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.parse_feed_pages(_pages(spark, tables_dir))
 

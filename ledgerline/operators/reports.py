@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import cents, clean_literal, exact_sum, round_cents
+from ledgerline.functions import add_totals, cents, clean_literal, exact_sum, round_cents
 from ledgerline.schema import PAID_STATUS, TOP_K
 
 
@@ -100,6 +100,24 @@ def top_countries_by_debt(loans: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def debt_rollup(loans: DataFrame) -> DataFrame:
+    """Remaining debt and rows by region, country and status, with all subtotals.
+
+    ``level`` tells a subtotal from a group whose key is NULL: 0 is the whole table, 1 a
+    region, 2 a country in it, 3 a status in that. Each subtotal stands before its parts.
+    The table is read and summed once; subtotals are added up from the exact sums of the
+    smallest groups. An empty table gives no rows.
+    """
+    keys = ["region", "country", "loan_status"]
+    smallest = loans.groupBy(*keys).agg(exact_sum("debt_remaining").alias("_total"), F.count("*").alias("_rows"))
+    rolled = smallest.rollup(*keys).agg(
+        (3 - F.bit_count(F.grouping_id())).alias("level"), F.sum("_rows").alias("row_count"), add_totals("_total").alias("_total")
+    )
+    return rolled.orderBy(*_keys_first(keys), "level").select(
+        *keys, "level", "row_count", round_cents("_total").alias("debt_remaining")
+    )
+
+
 def _rank_in_region(totals: DataFrame) -> Column:
     by_debt = Window.partitionBy("region").orderBy(F.col("_total").desc())
     return F.rank().over(by_debt)

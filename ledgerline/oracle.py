@@ -42,6 +42,13 @@ FROM loan_ledger GROUP BY region
 ORDER BY debt_remaining DESC, region ASC NULLS FIRST
 """
 
+DEBT_ROLLUP_SQL = f"""
+SELECT region, country, loan_status, CAST(3 - bit_count(GROUPING(region, country, loan_status)) AS INTEGER) AS level,
+       COUNT(*) AS row_count, {_money(_EXACT)} AS debt_remaining
+FROM loan_ledger GROUP BY ROLLUP (region, country, loan_status)
+ORDER BY region ASC NULLS FIRST, country ASC NULLS FIRST, loan_status ASC NULLS FIRST, level
+"""
+
 DEBT_BY_COUNTRY_SQL = f"""
 SELECT country, {_money(_EXACT)} AS debt_remaining
 FROM loan_ledger GROUP BY country
@@ -321,6 +328,11 @@ s AS (SELECT DISTINCT loan_number, country, signed_on FROM r WHERE loan_number I
 SELECT loan_number, country, signed_on, known_on, country_debt FROM s ASOF LEFT JOIN d ON country = c AND signed_on > known_on
 """
 
+REPORTED_LOANS_SQL = f"""
+SELECT DISTINCT {_clean('region')} AS region, last_day({_day('end_of_period')}) AS month, {_clean('loan_number')} AS loan
+FROM loan_statements WHERE month IS NOT NULL AND loan IS NOT NULL
+"""
+
 _REPAIRED = ("region", "country", "original_principal_amount")
 
 REPAIR_LOAN_STATEMENTS_SQL = f"""
@@ -352,6 +364,7 @@ ORACLE_SQL = {
     "top_debtor_per_region": TOP_DEBTOR_PER_REGION_SQL,
     "active_loans_by_country": ACTIVE_LOANS_BY_COUNTRY_SQL,
     "debt_by_region_country": DEBT_BY_REGION_COUNTRY_SQL,
+    "debt_rollup": DEBT_ROLLUP_SQL,
     "debt_by_country": DEBT_BY_COUNTRY_SQL,
     "top_countries_by_debt": TOP_COUNTRIES_BY_DEBT_SQL,
     "active_loans_by_region": ACTIVE_LOANS_BY_REGION_SQL,
