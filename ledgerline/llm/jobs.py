@@ -108,13 +108,11 @@ def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None =
 
     ``vocabulary`` is a SentencePiece model file, by default ``piece_bpe_32k.model``
     in the folder that the environment variable TOKENIZER_DIR names. Its pieces are weighed
-    on up to 10,000 characters of 1,500 documents, drawn by a hash of their id.
+    by their use in all documents.
     """
     docs = _table(spark, tables_dir, "documents")
-    drawn = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1500)
-    sample = docs.join(F.broadcast(drawn), "doc_id").select(F.substring(F.coalesce("text", F.lit("")), 1, 10_000)).limit(1500)
     model = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = load_pieces(model, [r[0] for r in sample.collect()])
+    pieces = load_pieces(model, docs.select("text"))
     return docs.select("doc_id", token_count(F.col("text"), pieces).alias("n_tokens"))
 
 

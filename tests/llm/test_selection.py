@@ -198,6 +198,24 @@ def test_token_counts_are_near_the_tokenizer(spark, sf001):
     assert len(errors) == len(texts) and np.mean(errors) < 0.01
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of vocabularies")
+def test_pieces_are_weighed_on_whole_texts(spark, scratch_dir, monkeypatch):
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    tokenizer = pytest.importorskip("sentencepiece").SentencePieceProcessor(model_file=model)
+    texts = ["the cat " * 3000 + "zebra\nzebra  é 中 " * 40, "", None, *[f"row {i}\n\tend" for i in range(1600)]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    seen = {}
+    monkeypatch.setattr("ledgerline.llm.jobs.token_count", lambda text, pieces: seen.update(pieces) or F.lit(0))
+    token_counts(spark, scratch_dir, model)
+    used = Counter(i for t in texts if t for i in tokenizer.encode(t.replace("  ", " ")))
+    spaces = sum(t.count("  ") for t in texts if t)
+    used[tokenizer.PieceToId(MARK)] += spaces
+    total = used.total() + 1
+    assert {p: round(np.exp(v) * total, 3) for p, v in seen.items() if v > np.log(0.6 / total)} == {
+        tokenizer.IdToPiece(i): n for i, n in used.items() if not tokenizer.IsByte(i)
+    }
+
+
 @pytest.mark.parametrize("name", ["toxic", "quality"])
 def test_held_out_accuracy(spark, sf001, name):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
