ingest_feed_to_bronze: look up each key of a record once

Symptom: Writing the bronze CSV folder took most of the CPU time, more than parsing the feed pages.
Evidence: Every record[key] stood twice in the plan, as Spark repeats it wherever the column is used. With 34 keys the generated method had 12,365 bytes of code, too long for the JVM to compile, so it was interpreted. That stage took 12 s of task time for 107,698 records.
Fix: Columns come from element_at, which Spark doesn't repeat. The longest generated method has 4,512 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 370 s, shuffle 0.36 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.98 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2294 -> 797 s, shuffle 2.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.03 GB, longest task 144 -> 27 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 442 -> 277 s, shuffle 0.36 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.98 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -224,9 +224,12 @@ def column_names(fields) -> list[str]:
 
 
 def records_as_columns(records: DataFrame, fields) -> DataFrame:
-    """One text column for each key in ``fields``, named by ``column_names``."""
-    record = F.col(records.columns[0])
-    return records.select(*[record[f].alias(n) for f, n in zip(fields, column_names(fields))])
+    """One text column for each key in ``fields``, named by ``column_names``.
+
+    Spark repeats ``record[key]`` wherever a column is used, although each lookup goes through
+    the map's keys. ``element_at`` is looked up once.
+    """
+    return records.select(*[F.element_at(records.columns[0], F.lit(f)).alias(n) for f, n in zip(fields, column_names(fields))])
 
 
 def feed_field_history(pages: DataFrame) -> DataFrame:

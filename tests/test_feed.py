@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans.elt import ingest_bronze
 from ledgerline.sources.feed import (
     feed_page_failures,
     parse_feed_pages,
+    records_as_columns,
     required_fields_present,
     replaced_page_ids,
     successful_pages,
@@ -92,3 +94,12 @@ def test_new_keys_are_landed(spark):
     landed = ingest_bronze(spark.createDataFrame([fetch(1, "a", 0, 200, body=body)], FEED_PAGE_SCHEMA))
     assert landed.columns == ["loan_number", "lead_unit", "n"]
     assert [(r.loan_number, r.lead_unit, r.n) for r in landed.collect()] == [("LN1", "Made up", "1.5"), (None, None, None)]
+
+
+def test_key_is_looked_up_once(spark):
+    records = spark.createDataFrame([({"a": "1", "b": ""},), ({"a": None},), ({},), (None,)], "record map<string,string>")
+    columns = records_as_columns(records, ["a", "b"])
+    assert [tuple(r) for r in columns.collect()] == [("1", ""), (None, None), (None, None), (None, None)]
+    used_twice = columns.select(F.when(F.col("a") == "x", "y").otherwise(F.col("a")))
+    plan = used_twice._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("record#") == 2  # in the table and in one lookup
