elt_loan_run: keep feed page bodies out of the shuffle

Symptom: With ten times the feed pages, shuffle went from 0 to 37 MB, more than the pages take on disk (15 MB); ingest_feed_to_bronze did the same with 36 MB.
Evidence: The bodies are joined with the few ids of replaced fetches. Spark learns how few they are only while it runs the join, when all bodies have been shuffled already.
Fix: The ids are written first, so that their size is known when the join is planned. They are broadcast only below Spark's broadcast threshold; above it the join shuffles as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 417 s, shuffle 0.37 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.34 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2874 -> 1013 s, shuffle 2.22 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 8.26 GB, longest task 133 -> 29 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 711 -> 385 s, shuffle 0.37 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.34 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.plans.workspace import written
 from ledgerline.schema import FEED_RECORD_FIELDS, all_string_schema
 
 OK_STATUS = 200
@@ -160,9 +161,14 @@ def replaced_page_ids(fetches: DataFrame) -> DataFrame:
 
 
 def latest_successful_pages(pages: DataFrame) -> DataFrame:
-    """Per feed URL, the successful fetch with the latest ``fetched_at``."""
+    """Per feed URL, the successful fetch with the latest ``fetched_at``.
+
+    The ids of replaced fetches are written first. Spark then knows their size before it plans
+    the join, and shuffles the bodies only when the ids exceed its broadcast threshold.
+    """
     ok = successful_pages(pages)
-    return ok.join(replaced_page_ids(ok.select("page_id", "feed_url", "fetched_at")), "page_id", "left_anti")
+    replaced = written(replaced_page_ids(ok.select("page_id", "feed_url", "fetched_at")), "replaced-pages")
+    return ok.join(replaced, "page_id", "left_anti")
 
 
 def page_records(pages: DataFrame, fields=FEED_RECORD_FIELDS) -> DataFrame:

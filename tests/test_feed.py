@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans.elt import ingest_bronze
 from ledgerline.sources.feed import (
     feed_page_failures,
+    latest_successful_pages,
     parse_feed_pages,
     records_as_columns,
     required_fields_present,
@@ -48,6 +49,22 @@ def test_superseded(pages):
     assert sorted(r[0] for r in replaced_page_ids(successful_pages(pages)).collect()) == [5, 7]
 
 
+def test_bodies_are_not_shuffled(pages):
+    latest = latest_successful_pages(pages)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r["page_id"] for r in latest.collect()) == [1, 4, 6]
+
+
+def test_latest_pages_without_broadcast(spark, pages):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(r["page_id"] for r in latest_successful_pages(pages).collect()) == [1, 4, 6]
+        assert latest_successful_pages(pages.limit(0)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_unrecovered(pages):
     assert [(r["feed_url"], r["page_id"]) for r in unrecovered_urls(pages).collect()] == [("a", 2)]
 
