@@ -3,6 +3,7 @@
 from ledgerline.functions.cleaning import (
     clean_literal,
     clean_text,
+    is_blank,
     is_missing,
     is_valid_amount,
     parse_amount,
@@ -16,6 +17,7 @@ __all__ = [
     "clean_text",
     "cents",
     "exact_sum",
+    "is_blank",
     "is_missing",
     "is_valid_amount",
     "parse_amount",

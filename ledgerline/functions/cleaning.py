repair_loan_statements: shuffle only the rows that lack a value

Symptom: The query shuffled 171 MB for 94 MB of statements.
Evidence: All silver rows were shuffled by loan and period (72 MB) and joined with what is known for every period of every loan (another 32 MB), though only the 3% of rows that lack a region, country or principal can take anything from it.
Fix: Rows that lack nothing, or have no loan number or period, go straight from the scan to the result. The others are joined with the periods of such rows only. Nothing is broadcast by force. The statements are now scanned three times instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 638 s, shuffle 1.84 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.68 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4194 -> 2534 s, shuffle 11.46 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 4.07 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 876 -> 599 s, shuffle 1.85 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.67 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -36,6 +36,12 @@ def is_missing(c) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
+def is_blank(c) -> Column:
+    """True when ``clean_text`` turns the raw text into NULL; much cheaper than cleaning it."""
+    c = _col(c)
+    return is_missing(c) | c.rlike(NOTHING_LEFT)
+
+
 def clean_text(c) -> Column:
     """Clean one raw text field, applying each step once, in this order.
 
@@ -58,7 +64,7 @@ def clean_text(c) -> Column:
     # deleted characters and whitespace. Testing that on the raw text keeps
     # the cleaning chain a single expression; nullif() would evaluate it
     # twice per row.
-    return F.when(is_missing(c) | c.rlike(NOTHING_LEFT), F.lit(None).cast("string")).otherwise(cleaned)
+    return F.when(is_blank(c), F.lit(None).cast("string")).otherwise(cleaned)
 
 
 def clean_literal(value: str | None) -> str | None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import clean_text, exact_sum, parse_amount, round_cents, zero_if_null
+from ledgerline.functions import clean_text, exact_sum, is_blank, is_missing, parse_amount, round_cents, zero_if_null
 from ledgerline.operators.silver import build_silver, debt_remaining, statement_measures
 from ledgerline.schema import EXACT_MONEY, SILVER_COLUMNS
 
@@ -145,14 +145,21 @@ def repair_loan_statements(bronze: DataFrame) -> DataFrame:
     the repaired principal, and ``repaired`` counts the values filled in. Rows without loan
     number or period neither give nor get values.
     """
-    silver = build_silver(bronze.withColumn("end_of_period", day("end_of_period")), keep=("end_of_period",))
-    fields = ("region", "country", "original_principal_amount")
-    monthly = silver.dropna(subset=["loan_number", "end_of_period"]).groupBy("loan_number", "end_of_period").agg(*[F.min(c).alias(c) for c in fields])
+    keys, fields = ["loan_number", "end_of_period"], ("region", "country", "original_principal_amount")
+    # Told from the raw texts, so that selecting rows doesn't clean them a second time.
+    lacking = is_blank("region") | is_blank("country") | is_missing("original_principal_amount")
+    dated = ~is_blank("loan_number") & day("end_of_period").isNotNull()
+    marked = bronze.withColumns({"end_of_period": day("end_of_period"), "dated": dated, "to_repair": lacking & dated})
+    silver = build_silver(marked, keep=("end_of_period", "dated", "to_repair"))
+    monthly = silver.where("dated").groupBy(*keys).agg(*[F.min(c).alias(c) for c in fields], F.bool_or("to_repair").alias("to_repair"))
     by_period = Window.partitionBy("loan_number").orderBy("end_of_period")
     later = by_period.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     known = [F.coalesce(F.last(c, ignorenulls=True).over(by_period), F.first(c, ignorenulls=True).over(later)).alias(f"known_{c}") for c in fields]
-    rows = silver.join(monthly.select("loan_number", "end_of_period", *known), ["loan_number", "end_of_period"], "left")
+    known = monthly.select(*keys, *known, "to_repair").where("to_repair").drop("to_repair")
+    # Only rows that lack a value are joined; all others stay where they were read.
+    rows = silver.where("to_repair").join(known, keys, "left")
     filled = sum((F.col(c).isNull() & F.col(f"known_{c}").isNotNull()).cast("int") for c in fields)
     rows = rows.withColumn("repaired", filled).withColumns({c: F.coalesce(c, f"known_{c}") for c in fields})
     rows = rows.withColumn("debt_remaining", debt_remaining(zero_if_null("original_principal_amount"), F.col("total_repaid")))
-    return rows.select("loan_number", "end_of_period", *[c for c in SILVER_COLUMNS if c != "loan_number"], "repaired")
+    columns = [*keys, *[c for c in SILVER_COLUMNS if c != "loan_number"], "repaired"]
+    return silver.where("not to_repair").withColumn("repaired", F.lit(0)).select(*columns).union(rows.select(*columns))
