repair_loan_statements: judge each amount with one comparison

Symptom: Cleaning the rows that go straight to the result took most of the query's CPU time.
Evidence: A profile showed the generated method of that step running without being compiled, which the JVM does for methods over 8,000 bytes. The plan parsed every amount text in four places; silver rows alone took 7,871 bytes.
Fix: One comparison now tells finite numbers, so the plan parses an amount in two places. Silver rows take 5,879 bytes. Accepted texts and errors are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 638 s, shuffle 1.84 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.68 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4194 -> 2534 s, shuffle 11.46 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 4.07 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 876 -> 599 s, shuffle 1.85 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.67 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -105,12 +105,9 @@ def parse_amount(c, name: str | None = None) -> Column:
     error = F.raise_error(
         F.concat(F.lit(f"invalid {label}: '"), c, F.lit("' is not a finite number"))
     ).cast("double")
-    return (
-        F.when(is_missing(c), F.lit(None).cast("double"))
-        .when(~c.rlike(DECIMAL_TEXT), error)
-        .when(value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), error)
-        .otherwise(value)
-    )
+    # NaN ranks above infinity, so one comparison tells finite numbers.
+    finite = c.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf")))
+    return F.when(is_missing(c), F.lit(None).cast("double")).when(finite, value).otherwise(error)
 
 
 def zero_if_null(c) -> Column:

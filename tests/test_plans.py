@@ -21,6 +21,12 @@ def test_silver_is_one_narrow_projection(spark, sf0001):
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
+def test_amounts_are_parsed_at_most_twice(spark, sf0001):
+    silver = build_silver(jobs.read_table(spark, sf0001, "loan_statements"))
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(trim(undisbursed_amount") == 2  # once to judge it, once for the value
+
+
 def test_reports_stay_in_the_jvm(spark, sf0001):
     ledger = jobs.read_table(spark, sf0001, "loan_ledger")
     for df in (
